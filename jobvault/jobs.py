@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobvault.operators import ingest, landing_reports, reports
-from jobvault.operators.entities import ENTITIES, LINKED, Entity
+from jobvault.operators import settings as settings_ops
+from jobvault.operators.entities import DEFAULT_SOURCE, ENTITIES, LINKED, Entity
 from jobvault.operators.marts import Marts, salary_stats, vacancy_rows, vacancy_salary_values
 from jobvault.plans.history import History, calendar
+from jobvault.plans.warehouse import StageTable, Warehouse
+from jobvault.session import new_work_dir
+from jobvault.sources import archive
 from jobvault.sources.landing import landing_scan as _landing_scan
 from jobvault.sources.landing import read_result_pages
 
@@ -301,3 +305,110 @@ def employer_namesakes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_salary_quantiles_by_role(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_salary_quantiles_by_role(vault(spark, folder))
+
+
+# -------------------------------------------------------------- daily loads
+def _days(pages: DataFrame) -> list:
+    """The calendar of load days, oldest first: one date per day, bounded by the calendar."""
+    return [r["load_day"] for r in calendar(pages).orderBy("load_day").collect()]
+
+
+def _fresh_settings(settings: DataFrame) -> DataFrame:
+    """Settings of a loader that has never loaded: everything but the first-load flag."""
+    return settings.where(~(F.col("name") == F.lit(settings_ops.INIT_NAME)) | F.col("name").isNull())
+
+
+def _staged_history(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """stage_all_days written once, partitioned by load day, so each day reads one partition."""
+    path = os.path.join(root, "stage_history")
+    stage(spark, folder).write.mode("overwrite").partitionBy("load_day").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _source(settings: DataFrame) -> str:
+    """The record source label, from the setting named ``record_source`` if there is one."""
+    row = settings.where(F.col("name") == "record_source").select("value").limit(1).collect()
+    return row[0]["value"] if row and row[0]["value"] else DEFAULT_SOURCE
+
+
+def vault_replay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily vault load run day by day over every load day from an empty vault.
+
+    Each day writes all fourteen tables, checks their integrity and publishes
+    atomically; the result is the per-day report read back from the warehouse.
+    It gives the same rows as :func:`vault_replay`, one job per day and table.
+    """
+    t = Tables(spark, folder)
+    init = _fresh_settings(t.table("load_settings"))
+    wh = Warehouse(spark, new_work_dir(spark, "vault"), _source(init))
+    staged = _staged_history(spark, folder, wh.root)
+    return wh.replay(staged, _days(t.pages), init)
+
+
+def vault_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and table: the state of the vault after each load day, replayed from empty.
+
+    Computed from the whole history at once (see :mod:`jobvault.plans.history`);
+    the day-by-day load in :func:`vault_replay_daily` yields the same rows.
+    """
+    return history(spark, folder).report
+
+
+def vault_restart_after_stop(spark: SparkSession, folder: str, published_days: int | None = None) -> DataFrame:
+    """Resume the daily load after it stopped, once between days and once in the middle of a day.
+
+    The days up to the stop are published in one backfill; the next day is
+    then written but not published, as if the job died before its marker; the
+    restart redoes that day and loads every later day in order. The result is
+    the per-day report, which equals an uninterrupted replay.
+    """
+    t = Tables(spark, folder)
+    init = _fresh_settings(t.table("load_settings"))
+    wh = Warehouse(spark, new_work_dir(spark, "vault"), _source(init))
+    staged = _staged_history(spark, folder, wh.root)
+    days = _days(t.pages)
+    k = max(1, len(days) - 2) if published_days is None else published_days
+    stop = days[k - 1]
+    prefix = History(
+        staged.where(F.col("load_day") <= F.lit(stop)),
+        calendar(t.pages).where(F.col("load_day") <= F.lit(stop)),
+        source=wh.source,
+    )
+    _, settings_after = settings_ops.load_period(init)
+    wh.publish_backfill(prefix.vault, prefix.report, stop, settings_after)
+    if k < len(days):
+        nxt = days[k]
+        wh.write_day(nxt, staged.where(F.col("load_day") == F.lit(nxt)), wh.settings(init))
+    return wh.replay(staged, days, init)
+
+
+def runs_to_resume(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return settings_ops.runs_to_resume(t.table("load_runs"), t.pages)
+
+
+def load_period(spark: SparkSession, folder: str) -> DataFrame:
+    return settings_ops.period_days(Tables(spark, folder).table("load_settings"))
+
+
+def daily_stage_load(spark: SparkSession, folder: str, load_day=None) -> DataFrame:
+    """The daily ingest of one load day (default: the latest) with the current settings.
+
+    The stage table is replaced, and a first load publishes its ``is_init``
+    setting in the same step, so a failed run changes neither.
+    """
+    t = Tables(spark, folder)
+    pages = t.pages
+    day = load_day or pages.agg(F.max("load_day")).first()[0]
+    period, after = settings_ops.load_period(t.table("load_settings"))
+    batch = ingest.day_stage(pages, day, period)
+    stage_table = StageTable(spark, new_work_dir(spark, "stage"))
+    stage_table.replace(day, batch, after)
+    return stage_table.read()
+
+
+def archive_pages_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses written once each into an archive partitioned by load day."""
+    target = new_work_dir(spark, "archive")
+    archive.write_archive(Tables(spark, folder).pages, target)
+    return archive.read_archive(spark, target)

@@ -317,57 +317,64 @@ def surrogate_keys(vault: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _one(table: str, metric: str, value_df: DataFrame) -> DataFrame:
+    return value_df.select(F.lit(table).alias("table_name"), F.lit(metric).alias("metric"), F.col("v").cast("long"))
+
+
 def _dup_count(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).count().where(F.col("count") > 1).agg(F.count(F.lit(1)))
+    return df.groupBy(col).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v"))
 
 
 def _null_count(df: DataFrame, cols: list[str]) -> DataFrame:
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c).isNull()
-    return df.agg(F.count_if(cond))
+    return df.agg(F.count_if(cond).alias("v"))
 
 
 def _missing(df: DataFrame, ref: DataFrame, col: str) -> DataFrame:
-    return df.join(ref.select(col), col, "left_anti").agg(F.count(F.lit(1)))
+    return df.join(ref.select(col).distinct(), col, "left_anti").agg(F.count(F.lit(1)).alias("v"))
 
 
 def integrity_check(vault: dict[str, DataFrame]) -> DataFrame:
     """Per table: duplicate keys, dangling references and NULLs in required columns.
 
-    Each figure is a scalar subquery over its table, so the whole check is one
-    small job of fourteen rows.
+    Every figure is a one-row aggregate; they are unioned and summed per table,
+    so the whole check is a single job whose independent stages run side by side.
     """
-    spark = vault["hub_vacancy"].sparkSession
-    rows = []
-
-    def row(table: str, dup, orphans, nulls) -> DataFrame:
-        return spark.range(1).select(
-            F.lit(table).alias("table_name"),
-            dup.cast("long").alias("duplicate_keys"),
-            orphans.cast("long").alias("orphan_refs"),
-            nulls.cast("long").alias("null_required"),
-        )
-
+    parts = []
     for e in ENTITIES:
         hub = vault[e.hub]
-        dup = _dup_count(hub, e.key_col).scalar() + _dup_count(hub, "external_id").scalar()
-        nulls = _null_count(hub, [e.key_col, "record_source", "load_date", "external_id"]).scalar()
-        rows.append(row(e.hub, dup, F.lit(0), nulls))
+        parts += [
+            _one(e.hub, "dup", _dup_count(hub, e.key_col)),
+            _one(e.hub, "dup", _dup_count(hub, "external_id")),
+            _one(e.hub, "nulls", _null_count(hub, [e.key_col, "record_source", "load_date", "external_id"])),
+        ]
     for e in ENTITIES:
         sat = vault[e.sat]
-        orphans = _missing(sat, vault[e.hub], e.key_col).scalar()
-        nulls = _null_count(sat, [e.key_col, "record_source", "load_date"]).scalar()
-        rows.append(row(e.sat, _dup_count(sat, e.key_col).scalar(), orphans, nulls))
+        parts += [
+            _one(e.sat, "dup", _dup_count(sat, e.key_col)),
+            _one(e.sat, "orphans", _missing(sat, vault[e.hub], e.key_col)),
+            _one(e.sat, "nulls", _null_count(sat, [e.key_col, "record_source", "load_date"])),
+        ]
     for e in LINKED:
         link = vault[e.link]
-        orphans = _missing(link, vault["hub_vacancy"], "vacancy_id").scalar() + _missing(link, vault[e.hub], e.key_col).scalar()
-        nulls = _null_count(link, ["link_id", "vacancy_id", e.key_col, "date_from"]).scalar()
-        rows.append(row(e.link, _dup_count(link, "link_id").scalar(), orphans, nulls))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        parts += [
+            _one(e.link, "dup", _dup_count(link, "link_id")),
+            _one(e.link, "orphans", _missing(link, vault["hub_vacancy"], "vacancy_id")),
+            _one(e.link, "orphans", _missing(link, vault[e.hub], e.key_col)),
+            _one(e.link, "nulls", _null_count(link, ["link_id", "vacancy_id", e.key_col, "date_from"])),
+        ]
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+
+    def total(metric: str):
+        return F.coalesce(F.sum(F.when(F.col("metric") == metric, F.col("v"))), F.lit(0)).cast("long")
+
+    return allp.groupBy("table_name").agg(
+        total("dup").alias("duplicate_keys"), total("orphans").alias("orphan_refs"), total("nulls").alias("null_required")
+    )
 
 
 def stage_typed(stage: DataFrame) -> DataFrame:
