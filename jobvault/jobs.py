@@ -23,6 +23,7 @@ from jobvault.plans.history import History, calendar
 from jobvault.plans.warehouse import StageTable, Warehouse
 from jobvault.session import new_work_dir
 from jobvault.sources import archive
+from jobvault.streaming import feeds
 from jobvault.sources.landing import landing_scan as _landing_scan
 from jobvault.sources.landing import read_result_pages
 
@@ -412,3 +413,36 @@ def archive_pages_by_day(spark: SparkSession, folder: str) -> DataFrame:
     target = new_work_dir(spark, "archive")
     archive.write_archive(Tables(spark, folder).pages, target)
     return archive.read_archive(spark, target)
+
+
+# ------------------------------------------------------------------ streams
+def _schedule_start(t: Tables):
+    """First load day of the schedule: the earliest load day landed."""
+    return t.pages.agg(F.min("load_day")).first()[0]
+
+
+def stream_stage_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage rows appended per load day as landed files stream in; equals stage_all_days."""
+    t = Tables(spark, folder)
+    return feeds.stage_ingest(spark, t.path("result_pages"), new_work_dir(spark, "stream-stage"), _schedule_start(t))
+
+
+def stream_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches per UTC hour of arrival and HTTP status, each landed file once."""
+    t = Tables(spark, folder)
+    return feeds.fetch_monitor(spark, t.path("result_pages"), new_work_dir(spark, "stream-monitor"))
+
+
+def stream_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily per-role demand kept current while pages land; equals daily_demand_by_role."""
+    t = Tables(spark, folder)
+    return feeds.daily_demand(spark, t.path("result_pages"), new_work_dir(spark, "stream-demand"), _schedule_start(t))
+
+
+def stream_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The vault fed from the landing stream, each day applied once judged complete."""
+    t = Tables(spark, folder)
+    init = _fresh_settings(t.table("load_settings"))
+    feed = feeds.VaultFeed(spark, new_work_dir(spark, "stream-vault"), _schedule_start(t), init, _source(init))
+    last = t.pages.agg(F.max("load_day")).first()[0]
+    return feed.run(t.path("result_pages"), last)
