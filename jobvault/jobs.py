@@ -19,6 +19,7 @@ from jobvault.operators import ingest, landing_reports, reports
 from jobvault.operators import settings as settings_ops
 from jobvault.operators.entities import DEFAULT_SOURCE, ENTITIES, LINKED, Entity
 from jobvault.operators.marts import Marts, salary_stats, vacancy_rows, vacancy_salary_values
+from jobvault.plans import trends
 from jobvault.plans.history import History, calendar
 from jobvault.plans.warehouse import StageTable, Warehouse
 from jobvault.session import new_work_dir
@@ -446,3 +447,8 @@ def stream_vault_load(spark: SparkSession, folder: str) -> DataFrame:
     feed = feeds.VaultFeed(spark, new_work_dir(spark, "stream-vault"), _schedule_start(t), init, _source(init))
     last = t.pages.agg(F.max("load_day")).first()[0]
     return feed.run(t.path("result_pages"), last)
+
+
+def mart_by_role_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The role report's totals as they stood after each load day, for trend charts."""
+    return trends.role_totals_by_day(history(spark, folder))

@@ -172,3 +172,16 @@ def test_colliding_salary_keys_reject_only_when_new(spark):
     assert [(r.external_id, r.salary_from, r.salary_to) for r in sal] == [("1000150000RURf", Decimal("1000.00"), Decimal("150000.00"))]
     h2 = History(sc.stage(spark, [a.__class__((sc.D1,) + a[1:]), b.__class__((sc.D1,) + b[1:])]), sc.days(spark, (sc.D1,)))
     assert [r.load_day for r in h2.rejected_days.collect()] == [sc.D1]
+
+
+def test_role_totals_by_day_equal_the_report_after_each_day(spark, histories):
+    from jobvault.plans.trends import role_totals_by_day
+
+    cols = ["cnt_open", "cnt_salary", "avg_salary", "min_salary", "max_salary", "ratio"]
+    daily = role_totals_by_day(histories[sc.D3]).collect()
+    for d in (sc.D1, sc.D2, sc.D3):
+        want = {r.vacancy_type: tuple(r[c] for c in cols) for r in Marts(spark, histories[d].vault).by_role().collect()}
+        got = {r.vacancy_type: tuple(r[c] for c in cols) for r in daily if r.load_day == d}
+        assert got.keys() == want.keys(), d
+        for k in want:
+            assert got[k] == pytest.approx(want[k]), (d, k)
