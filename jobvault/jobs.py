@@ -15,7 +15,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobvault.operators import ingest, landing_reports, reports
+from jobvault.operators import ingest, landing_reports, reports, salary_model
 from jobvault.operators import settings as settings_ops
 from jobvault.operators.entities import DEFAULT_SOURCE, ENTITIES, LINKED, Entity
 from jobvault.operators.marts import Marts, salary_stats, vacancy_rows, vacancy_salary_values
@@ -452,3 +452,8 @@ def stream_vault_load(spark: SparkSession, folder: str) -> DataFrame:
 def mart_by_role_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The role report's totals as they stood after each load day, for trend charts."""
     return trends.role_totals_by_day(history(spark, folder))
+
+
+def salary_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated salary figure for every vacancy posted without one."""
+    return salary_model.estimate_missing(stage(spark, folder))
