@@ -60,7 +60,7 @@ def landing_scan(pages: DataFrame) -> DataFrame:
         F.col("j.found").alias("found"),
         F.coalesce(F.size("j.items"), F.lit(0)).cast("int").alias("n_items"),
     )
-    # size() of a NULL array is -1 under legacy settings; clamp to the contract.
+    # size() of a NULL array is -1 under legacy settings; a page without items has 0.
     v = v.withColumn("n_items", F.greatest(F.col("n_items"), F.lit(0)))
     return v.dropDuplicates(["page_uid"])
 
