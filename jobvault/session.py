@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library relies on; a cluster may override sizes but should keep the semantics.
 DEFAULT_CONF = {
@@ -41,13 +43,16 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    It must be set by whoever starts the session (tests set their own); the
-    library never falls back to a machine-local folder on its own.
+    On a cluster it must be set. In local mode the driver is the only executor,
+    so a fresh temporary folder of its own does as well.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = sc.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        d = tempfile.mkdtemp(prefix="jobvault-")
+        sc.setCheckpointDir(d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     if sc.getCheckpointDir() is None:
@@ -58,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def save_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh shared folder and read it back.
+
+    This cuts the lineage: later steps survive lost executors without redoing
+    earlier ones, and read only the columns they need.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
