@@ -36,7 +36,7 @@ ROWS = 4
 PERMUTATIONS = BANDS * ROWS // 2
 
 #: Most sets compared in one task.
-BLOCK_SETS = 2048
+BLOCK_SETS = 4096
 
 #: Most ids sent to every executor to pick the texts of candidates; beyond it the texts are joined by shuffle.
 BROADCAST_IDS = 2_000_000

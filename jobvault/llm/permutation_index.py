@@ -54,6 +54,8 @@ def _nearest(queries: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Tab
         order = np.argsort(ids, kind="stable")
         ids, x = ids[order], matrix(entries.column("vector"), width)[order]
         places = np.frombuffer(b"".join(entries.column("places").to_pylist()), np.int16).reshape(len(x), -1)[order]
+        once = np.concatenate(([True], (ids[1:] != ids[:-1]) | (places[1:] != places[:-1]).any(1)))
+        ids, x, places = ids[once], x[once], places[once]
         keep = max(4 * k, int(np.ceil(RERANKED * len(x))))
         for own, seen, v in zip(
             queries.column("id").to_pylist(), queries.column("places").to_pylist(), matrix(queries.column("vector"), width)

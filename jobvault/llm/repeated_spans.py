@@ -223,8 +223,15 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 
 # ------------------------------------------------------------------- texts
-def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what becomes Python objects at once."""
     for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.slice(k, rows)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in _few_rows(batches):
         grams, keys, positions, lefts, rights = [], [], [], [], []
         for key, text, places in zip(*(c.to_pylist() for c in batch.columns)):
             text = text.encode()
@@ -270,7 +277,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_rows(batches):
         *rest, texts, spans = batch.columns
         kept, removed, count = [], [], []
         for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):

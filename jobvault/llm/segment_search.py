@@ -58,14 +58,15 @@ def top_products(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, ids: np.ndarra
     left = np.arange(len(x))
     floor = np.full(len(q), -np.inf)
     open_ = q_ids[:, None] != ids
+    counted = np.concatenate(([True], ids[1:] != ids[:-1]))  # a repeated id fills one place only
     for single in SINGLE:
         bound = np.where(open_, summary(turned_q, single) @ summary(turned_x[left], single).T, -np.inf)
         # The k-th best of some true products is a floor for the k-th best of all.
         probe = min(len(left), 4 * k)
         if probe >= k:
-            tried = np.argpartition(-bound, probe - 1, axis=1)[:, :probe]
+            tried = np.argpartition(np.where(counted[left], -bound, np.inf), probe - 1, axis=1)[:, :probe]
             found = np.einsum("qd,qpd->qp", q, x[left[tried]])
-            found = np.where(np.take_along_axis(open_, tried, 1), found, -np.inf)
+            found = np.where(np.take_along_axis(open_, tried, 1) & counted[left[tried]], found, -np.inf)
             floor = np.maximum(floor, np.sort(found, axis=1)[:, -k])
         open_ &= bound >= floor[:, None] - slack
         some = open_.any(0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,34 +61,40 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=4)
+_held: list[np.ndarray] = []
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _BASE_INVERSE):
-        p = np.full(size, base, np.uint64)
-        p[0] = 1
-        out.append(np.multiply.accumulate(p))
-    return out[0], out[1]
+    """At least ``size`` powers of the base and of its inverse; the longest asked for so far are kept."""
+    if not _held or len(_held[0]) < size:
+        _held.clear()
+        for base in (_BASE, _BASE_INVERSE):
+            p = np.full(max(size, 1 << 18), base, np.uint64)
+            p[0] = 1
+            _held.append(np.multiply.accumulate(p, out=p))
+    return _held[0], _held[1]
 
 
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums of a polynomial hash modulo 2**64, one longer than the data."""
-    up, _ = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, _ = _powers(len(data) + 1)
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_RANDOM[data] * up[: len(data)], out=out[1:])
+    np.take(_RANDOM, data, out=out[1:])
+    out[1:] *= up[: len(data)]
+    np.cumsum(out[1:], out=out[1:])
     return out
 
 
 def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span of the data that ``prefix`` belongs to; equal bytes have equal hashes anywhere."""
-    _, down = _powers(1 << max(20, int(len(prefix) - 1).bit_length()))
+    _, down = _powers(len(prefix))
     return (prefix[ends] - prefix[starts]) * down[starts]
 
 
 def window_hash(prefix: np.ndarray, width: int) -> np.ndarray:
     """:func:`span_hash` of every run of ``width`` bytes."""
     size = max(0, len(prefix) - width)
-    _, down = _powers(1 << max(20, int(len(prefix) - 1).bit_length()))
+    _, down = _powers(len(prefix))
     return (prefix[width:] - prefix[:size]) * down[:size]
 
 
