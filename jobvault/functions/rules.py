@@ -95,10 +95,10 @@ def salary_key(salary_from: Column, salary_to: Column, currency: Column, gross:
     return F.concat(amount_text(salary_from), amount_text(salary_to), F.coalesce(currency, F.lit("")), flag)
 
 
-def surrogate_key(source: Column | str, entity: str, external_id: Column) -> Column:
-    """Stable hub key: depends only on the source label, entity and business key."""
+def surrogate_key(source: Column | str, external_id: Column) -> Column:
+    """Stable hub key: depends only on the source label and business key."""
     src = F.lit(source) if isinstance(source, str) else source
-    return F.md5(F.concat_ws("\u001f", src, F.lit(entity), external_id))
+    return F.md5(F.concat_ws("\u001f", src, external_id))
 
 
 def link_key(left_key: Column, right_key: Column) -> Column:

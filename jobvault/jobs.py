@@ -50,12 +50,19 @@ class Tables:
 
 
 _lock = threading.Lock()
-_histories: dict[tuple[int, str], History] = {}
+_histories: dict[tuple, History] = {}
+
+
+def _landed(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every landed file: it changes as soon as pages are added."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(folder)))
 
 
 def history(spark: SparkSession, folder: str) -> History:
-    """The replay of every load day of ``folder``, shared by all jobs of this session."""
-    key = (id(spark._jsparkSession), os.path.abspath(folder))
+    """The replay of every load day of ``folder``, shared by all jobs of this application until pages are added."""
+    key = (spark.sparkContext.applicationId, folder, _landed(spark, Tables(spark, folder).path("result_pages")))
     with _lock:
         h = _histories.get(key)
         if h is None:
@@ -65,8 +72,26 @@ def history(spark: SparkSession, folder: str) -> History:
         return h
 
 
+def published(spark: SparkSession, folder: str) -> Warehouse:
+    """A warehouse with the vault after the last load day: written, checked for integrity, then published by its marker."""
+    h = history(spark, folder)
+    with _lock:
+        wh = h._cache.get("warehouse")
+        if wh is None:
+            t = Tables(spark, folder)
+            init = _fresh_settings(t.table("load_settings"))
+            wh = Warehouse(spark, new_work_dir(spark, "vault"), h.source)
+            last = t.pages.agg(F.max("load_day")).first()[0]
+            if last is not None:
+                wh.publish_backfill(h.vault, h.report, last, settings_ops.load_period(init)[1])
+            h._cache["warehouse"] = wh
+        return wh
+
+
 def vault(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return history(spark, folder).vault
+    """The fourteen tables as readers of the warehouse see them."""
+    wh = published(spark, folder)
+    return wh.state() if wh.last_published() else history(spark, folder).vault
 
 
 def stage(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,11 +268,6 @@ def vacancy_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return history(spark, folder).expiry
 
 
-def vault_history_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and table: the replay report, computed from the whole history at once."""
-    return history(spark, folder).report
-
-
 def vacancy_area_rows(spark: SparkSession, folder: str) -> DataFrame:
     return vacancy_rows(vault(spark, folder), "area")
 
@@ -268,7 +288,7 @@ def _marts(spark: SparkSession, folder: str) -> Marts:
     h = history(spark, folder)
     m = h._cache.get("marts")
     if m is None:
-        m = Marts(spark, h.vault)
+        m = Marts(spark, vault(spark, folder))
         h._cache["marts"] = m
     return m
 
@@ -350,10 +370,13 @@ def vault_replay_daily(spark: SparkSession, folder: str) -> DataFrame:
 def vault_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and table: the state of the vault after each load day, replayed from empty.
 
-    Computed from the whole history at once (see :mod:`jobvault.plans.history`);
-    the day-by-day load in :func:`vault_replay_daily` yields the same rows.
+    The tables are computed from the whole history at once (see
+    :mod:`jobvault.plans.history`), written, checked and published together with
+    the settings; the day-by-day load in :func:`vault_replay_daily` yields the
+    same rows.
     """
-    return history(spark, folder).report
+    wh = published(spark, folder)
+    return wh.report() if wh.last_published() else history(spark, folder).report
 
 
 def vault_restart_after_stop(spark: SparkSession, folder: str, published_days: int | None = None) -> DataFrame:

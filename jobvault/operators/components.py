@@ -46,14 +46,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself give it a component of its own; links with a null end are left out.
     Each pass first shrinks the links of every batch to a forest, then hangs
     larger neighbours (large star) and smaller neighbours (small star) on the
-    smallest one. Passes go on until nothing changes, whatever their number.
+    smallest one. Passes go on, whatever their number, until every link leads
+    straight to a component's smallest node.
     """
     links = links.select("a", "b").where("a is not null and b is not null")
-    spark = links.sparkSession
     kind = links.schema["a"].dataType.simpleString()
-    first = save_table(links.distinct(), "links")
+    first = save_table(links, "links")
     edges = first.where("a <> b")
-    state = None
     while True:
         edges = edges.mapInArrow(_forest, f"a {kind}, b {kind}")
         near = _both_ways(edges)
@@ -68,11 +67,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below")).union(edges.select("b", F.lit(None)))
+        ends = ends.groupBy("node").agg(F.count("below").alias("below"), F.count("*").alias("all"))
+        if ends.where("below > 1 or below = 1 and all > 1").isEmpty():
             break
-        state = now
-    alone = first.where("a = b").select(F.col("a").alias("node")).join(edges.select(F.col("a").alias("node")), "node", "left_anti")
+    alone = first.where("a = b").select(F.col("a").alias("node")).distinct()
+    alone = alone.join(edges.select(F.col("a").alias("node")), "node", "left_anti")
     roots = edges.select(F.col("b").alias("node")).union(alone).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component"))

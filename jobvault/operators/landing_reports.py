@@ -33,7 +33,7 @@ def fetch_health(pages: DataFrame) -> DataFrame:
         F.any_value("valid").alias("valid"),
         F.any_value("n_items").alias("n_items"),
     )
-    late = F.unix_seconds(F.col("fetched_at")) > F.unix_date(F.col("load_day")).cast("long") * 86400 + LATE_AFTER_SECONDS
+    late = F.unix_micros(F.col("fetched_at")) > (F.unix_date(F.col("load_day")).cast("long") * 86400 + LATE_AFTER_SECONDS) * 1_000_000
     return files.groupBy("load_day").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("files"),

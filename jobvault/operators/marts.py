@@ -25,7 +25,6 @@ serves both the DataFrame functions and the SQL table functions
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,14 +227,14 @@ def _return_ddl(group_name: str) -> str:
 class Marts:
     """Reports over one vault; also registers them as SQL table functions.
 
-    Temporary views and functions get a prefix unique to this object unless a
-    prefix is given, so several vaults can be reported on in one session.
+    The functions are called ``jv_mart_by_role`` and so on. Give each vault a
+    prefix of its own to report on several in one session.
     """
 
-    def __init__(self, spark: SparkSession, vault: dict[str, DataFrame], prefix: str | None = None):
+    def __init__(self, spark: SparkSession, vault: dict[str, DataFrame], prefix: str = "jv_"):
         self.spark = spark
         self.vault = vault
-        self.prefix = prefix if prefix is not None else f"jv_{uuid.uuid4().hex[:8]}_"
+        self.prefix = prefix
         self._registered = False
 
     def register(self) -> "Marts":

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobvault.functions import rules
+from jobvault.operators.components import connected_components
 from jobvault.operators.entities import ENTITIES, LINKED, with_derived
 
 STAGE_SALARY = ["salary_from", "salary_to", "salary_currency", "is_gross"]
@@ -202,40 +203,19 @@ def approx_distinct_employers_by_day(stage: DataFrame, rsd: float = 0.01) -> Dat
     return s.groupBy("load_day").agg(F.approx_count_distinct("employer_id", rsd).cast("double").alias("estimate"))
 
 
-def employer_name_components(stage: DataFrame, max_rounds: int = 64) -> DataFrame:
+def employer_name_components(stage: DataFrame) -> DataFrame:
     """Connected groups of employer ids that ever carried one name (exact comparison).
 
-    Minimum-label propagation over the id-name graph: each round every name
-    takes the smallest label of its ids and every id the smallest label of its
-    names. Labels only decrease, so the loop ends when a round changes nothing;
-    each round is cut from the lineage with a reliable checkpoint.
+    Each id is linked to the smallest id of every name it carried.
     """
-    edges = (
-        stage.where(F.col("employer_id").isNotNull() & F.col("employer_name").isNotNull())
-        .select("employer_id", "employer_name")
-        .distinct()
-    )
-    from jobvault.session import shared_dir
-
-    shared_dir(stage.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    ids = stage.where(F.col("employer_id").isNotNull()).select("employer_id").distinct()
-    label = ids.select("employer_id", F.col("employer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        name_label = edges.join(label, "employer_id").groupBy("employer_name").agg(F.min("label").alias("nl"))
-        proposed = edges.join(name_label, "employer_name").groupBy("employer_id").agg(F.min("nl").alias("pl"))
-        nxt = label.join(proposed, "employer_id", "left").select(
-            "employer_id", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.join(label.withColumnRenamed("label", "old"), "employer_id").where(F.col("label") != F.col("old"))
-        label = nxt
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("employer components did not converge")
-    size = label.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return label.join(size, "label").select("employer_id", F.col("label").alias("component"), "size")
+    named = stage.where(F.col("employer_id").isNotNull() & F.col("employer_name").isNotNull())
+    named = named.select("employer_id", "employer_name").distinct()
+    least = named.groupBy("employer_name").agg(F.min("employer_id").alias("least"))
+    links = named.join(least, "employer_name").select(F.col("employer_id").alias("a"), F.col("least").alias("b"))
+    alone = stage.where(F.col("employer_id").isNotNull()).select(F.col("employer_id").alias("a"), F.col("employer_id").alias("b"))
+    label = connected_components(links.union(alone).distinct())
+    size = label.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return label.join(size, "component").select(F.col("node").alias("employer_id"), "component", "size")
 
 
 # ------------------------------------------------------------------------ vault

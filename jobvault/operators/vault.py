@@ -38,7 +38,7 @@ NTZ = "timestamp_ntz"
 
 
 def _sk(source: str, e: Entity, col: str = "external_id") -> Column:
-    return rules.surrogate_key(source, e.name, F.col(col))
+    return rules.surrogate_key(source, F.col(col))
 
 
 def hub_next(hub: DataFrame, batch: DataFrame, e: Entity, ts: Column, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -71,7 +71,7 @@ def sat_upsert_next(sat: DataFrame, batch: DataFrame, e: Entity, ts: Column, sou
     take = is_new | changed
     ext = F.coalesce(F.col("s.external_id"), F.col("i.external_id"))
     out = j.select(
-        F.coalesce(F.col(f"s.{e.key_col}"), rules.surrogate_key(source, e.name, F.col("i.external_id"))).alias(e.key_col),
+        F.coalesce(F.col(f"s.{e.key_col}"), rules.surrogate_key(source, F.col("i.external_id"))).alias(e.key_col),
         ext.alias("external_id"),
         F.coalesce(F.col("s.record_source"), F.lit(source)).alias("record_source"),
         F.coalesce(F.col("s.load_date"), ts).alias("load_date"),

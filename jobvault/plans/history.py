@@ -271,7 +271,7 @@ class History:
         else:
             first = self._versions(e).groupBy("external_id").agg(F.min("load_day").alias("first_day"))
         h = first.select(
-            rules.surrogate_key(self.source, e.name, F.col("external_id")).alias(e.key_col),
+            rules.surrogate_key(self.source, F.col("external_id")).alias(e.key_col),
             F.lit(self.source).alias("record_source"),
             _ts("first_day").alias("load_date"),
             "external_id",
@@ -281,7 +281,7 @@ class History:
         return h.select(*hub_columns(e))
 
     def _sat(self, e: Entity) -> DataFrame:
-        sk = rules.surrogate_key(self.source, e.name, F.col("external_id")).alias(e.key_col)
+        sk = rules.surrogate_key(self.source, F.col("external_id")).alias(e.key_col)
         if e is SALARY:
             st = self.sa.select("load_day", F.col("bk_salary").alias("external_id"), *stored_attrs(e))
             st = st.groupBy("external_id").agg(
@@ -344,8 +344,8 @@ class History:
         agg = agg.withColumn("to_seq", F.when(F.col("max_seq") < n, n).otherwise(F.col("last_gap_seq")))
         seq_day = F.broadcast(self.cal.where(F.col("applied")).select(F.col("seq").alias("to_seq"), F.col("load_day").alias("to_day")))
         agg = agg.join(seq_day, "to_seq", "left")
-        vsk = rules.surrogate_key(self.source, VACANCY.name, F.col("vacancy_external_id"))
-        esk = rules.surrogate_key(self.source, e.name, F.col(ext))
+        vsk = rules.surrogate_key(self.source, F.col("vacancy_external_id"))
+        esk = rules.surrogate_key(self.source, F.col(ext))
         out = agg.select(
             rules.link_key(vsk, esk).alias("link_id"),
             vsk.alias("vacancy_id"),

@@ -42,6 +42,7 @@ class _FS:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = jvm.org.apache.hadoop.fs.Path(root)
         self.fs = self._path.getFileSystem(self._conf)
@@ -57,8 +58,12 @@ class _FS:
         out = self.fs.create(self.path(tmp), True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if not self.fs.rename(self.path(tmp), self.path(p)):
-            raise IOError(f"could not publish {p}")
+        # A plain rename refuses to replace a file on some file systems.
+        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path.toUri(), self._conf)
+        context.rename(context.makeQualified(self.path(tmp)), context.makeQualified(self.path(p)), options)
 
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self.path(p))

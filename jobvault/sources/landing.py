@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jobvault.schemas import BODY_SCHEMA, RESULT_PAGES_SCHEMA
 
@@ -24,21 +25,27 @@ def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a struct of ``BODY_SCHEMA``; keys outside the schema are ignored."""
-    return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    """The body as the elements of a JSON array; keys outside ``BODY_SCHEMA`` are ignored.
 
-
-def _looks_like_object(body: Column) -> Column:
-    return F.ltrim(body).startswith("{") & F.rtrim(body).endswith("}")
+    A parser stops after the first object of a text. Inside brackets, whatever
+    follows that object makes another element or an invalid array.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
 
 
 def with_parsed(pages: DataFrame) -> DataFrame:
-    """Adds ``j`` (parsed body) and ``reason`` (NULL for a valid row)."""
-    parsed = pages.withColumn("j", parse_body(F.col("body")))
+    """Adds ``j`` (parsed body) and ``reason`` (NULL for a valid row).
+
+    The parsed body comes out of a generator, so filters on its fields do not
+    repeat the parse. Bodies of failed fetches are not parsed.
+    """
+    parsed = F.when(F.col("http_status") == 200, parse_body(F.col("body")))
+    parsed = pages.select("*", F.explode(F.array(parsed)).alias("objects"))
+    parsed = parsed.withColumn("j", F.when(F.size("objects") == 1, F.col("objects")[0])).drop("objects")
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(~_looks_like_object(F.col("body")) | F.col("j").isNull(), F.lit("not_json_object"))
+        .when(F.col("j").isNull(), F.lit("not_json_object"))
         .when(F.col("j.pages").isNull(), F.lit("pages_not_integer"))
     )
     return parsed.withColumn("reason", reason)
@@ -46,7 +53,7 @@ def with_parsed(pages: DataFrame) -> DataFrame:
 
 def valid_pages(pages: DataFrame) -> DataFrame:
     """Parsed valid pages, one row per landed row (copies not yet collapsed)."""
-    return with_parsed(pages).where(F.col("reason").isNull())
+    return with_parsed(pages.where(F.col("http_status") == 200)).where(F.col("reason").isNull())
 
 
 def landing_scan(pages: DataFrame) -> DataFrame:
