@@ -66,7 +66,7 @@ def test_mixture_comes_near_its_targets(spark):
     mixed = mix_sources(df, F.array("source"))
     by = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
     assert len(by) == 4 and all(abs(r["taken"] - r["target"]) <= 30 for r in by)
-    assert mixed.agg(F.max("copies"), F.min("copies"), F.count("*")).first()[:] == (3, 0, 2001) or mixed.agg(F.max("copies")).first()[0] <= 3
+    assert mixed.count() == 2001 and mixed.where("copies not between 0 and 3").isEmpty()
 
 
 def test_samples_are_distinct_and_restore_the_text(spark):
