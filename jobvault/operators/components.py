@@ -56,7 +56,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         edges = edges.mapInArrow(_forest, f"a {kind}, b {kind}")
         near = _both_ways(edges)
-        least = near.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Written first: the join then reads two plain shuffles, so a node with very many links can be split over tasks.
+        least = save_table(near.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         small_least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(small_least, "a")
