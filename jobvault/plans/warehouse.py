@@ -136,9 +136,15 @@ class Warehouse:
             return self.spark.createDataFrame(
                 [], "load_day date, table_name string, row_count bigint, updated_count bigint, deleted_count bigint, rejected boolean"
             )
-        paths = [self._p("report", d.isoformat()) for d in days]
+        markers = {d: self.marker(d) for d in days}
+        whole = [d for d in days if markers[d].get("whole_history")]
+        # A report over the whole history replaces those of the days before it.
+        paths = [self._report_path(d, markers[d]) for d in days if not whole or d >= whole[-1]]
         return self.spark.read.parquet(*paths)
 
+    def _report_path(self, day: dt.date, marker: dict) -> str:
+        return self._p("report", marker.get("report", day.isoformat()))
+
     # ------------------------------------------------------------------ writing
     def write_day(self, day: dt.date, batch: DataFrame, settings: DataFrame) -> dict:
         """Compute and write the state after ``day`` without publishing it.
@@ -177,7 +183,7 @@ class Warehouse:
     def _rows_of_previous(self, prev_day: dt.date | None) -> list[tuple]:
         if prev_day is None:
             return [(t, 0, 0, 0) for t in TABLES]
-        prev = self.spark.read.parquet(self._p("report", prev_day.isoformat()))
+        prev = self.spark.read.parquet(self._report_path(prev_day, self.marker(prev_day))).where(F.col("load_day") == F.lit(prev_day))
         counts = {r["table_name"]: r["row_count"] for r in prev.select("table_name", "row_count").collect()}
         return [(t, counts.get(t, 0), 0, 0) for t in TABLES]
 
@@ -206,7 +212,22 @@ class Warehouse:
         """
         if self.last_published() is not None:
             raise ValueError("a backfill starts an empty warehouse")
-        out = self._p("state", day.isoformat())
+        self._publish_history(vault, report, day, settings, day.isoformat())
+
+    def publish_correction(self, vault: dict[str, DataFrame], report: DataFrame, day: dt.date, settings: DataFrame) -> None:
+        """Replace the state of the latest day by one that also holds pages which landed late.
+
+        ``vault`` and ``report`` cover all days up to ``day``, as in a backfill.
+        The new state has a folder of its own, and the day's marker switches to
+        it at once. Earlier days stay readable as they were published; the
+        corrected report replaces theirs.
+        """
+        if day != self.last_published():
+            raise ValueError("only the latest published day can be corrected")
+        self._publish_history(vault, report, day, settings, f"{day.isoformat()}-{os.urandom(4).hex()}")
+
+    def _publish_history(self, vault: dict[str, DataFrame], report: DataFrame, day: dt.date, settings: DataFrame, name: str) -> None:
+        out = self._p("state", name)
         writes = {t: vault[t] for t in TABLES}
         writes["settings"] = settings
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -218,9 +239,9 @@ class Warehouse:
             (F.col("duplicate_keys") > 0) | (F.col("orphan_refs") > 0) | (F.col("null_required") > 0)
         )
         if not bad.isEmpty():
-            raise RuntimeError(f"integrity check failed for the backfill up to {day}")
-        report.write.mode("overwrite").parquet(self._p("report", day.isoformat()))
-        marker = {"load_day": day.isoformat(), "state": day.isoformat(), "rejected": False, "backfill": True}
+            raise RuntimeError(f"integrity check failed for the history up to {day}")
+        report.write.mode("overwrite").parquet(self._p("report", name))
+        marker = {"load_day": day.isoformat(), "state": name, "rejected": False, "report": name, "whole_history": True}
         self.fs.write_text(self._p("published", f"{day.isoformat()}.json"), json.dumps(marker))
 
     def apply_day(self, day: dt.date, batch: DataFrame, settings: DataFrame) -> dict:

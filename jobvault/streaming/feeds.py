@@ -82,19 +82,22 @@ class StageSink:
         return rows, bad_pages.unionByName(bad_ids).distinct()
 
     def process(self, pages: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's new stage rows; returns them (cached) for follow-up work."""
+        """Store the batch's stage rows that are not stored yet.
+
+        Returns all stage rows of the batch, stored before or not, so that
+        follow-up work cut short by a stop is done when the batch is replayed.
+        They are cached; the caller releases them.
+        """
         rows, bad = self._stage_rows(pages)
         rows = rows.cache()
         days = [r["load_day"] for r in rows.select("load_day").distinct().collect()]
         existing = self.read().where(F.col("load_day").isin(days)) if days else None
         new = rows if existing is None else rows.subtract(existing)
-        new = new.cache()
         new.write.mode("append").partitionBy("load_day").parquet(self.stage_path)
         if _exists(self.spark, self.quarantine_path):
             bad = bad.subtract(self.spark.read.parquet(self.quarantine_path))
         bad.write.mode("append").parquet(self.quarantine_path)
-        rows.unpersist()
-        return new
+        return rows
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -106,7 +109,7 @@ def stage_ingest(spark: SparkSession, source: str, root: str, first_day: dt.date
     """Run the ingest stream until the landed files are exhausted; returns the stage table."""
     sink = StageSink(spark, root, first_day)
     stream = read_landing_stream(spark, source)
-    _run(stream.writeStream.foreachBatch(lambda df, i: sink.process(df, i)), os.path.join(root, "_checkpoint_stage"))
+    _run(stream.writeStream.foreachBatch(lambda df, i: sink.process(df, i).unpersist()), os.path.join(root, "_checkpoint_stage"))
     return sink.read()
 
 
@@ -139,22 +142,23 @@ def fetch_monitor(spark: SparkSession, source: str, root: str) -> DataFrame:
 def daily_demand(spark: SparkSession, source: str, root: str, first_day: dt.date) -> DataFrame:
     """Daily per-role counts kept current as pages land; late pages update their own day.
 
-    After each micro-batch only the affected days are recomputed: the days the
-    batch adds rows to, and the earlier first days of ids that the batch now
-    shows on an even earlier day. Those days' partitions are overwritten, so a
-    replayed batch changes nothing.
+    After each micro-batch only the affected days are recomputed: the batch's
+    own days, and for each of its ids the next day with that id, which may have
+    been its first day so far. Both follow from the batch and the stored stage
+    rows alone, and those days' partitions are overwritten. So a batch replayed
+    after a stop at any point ends in the same table.
     """
     sink = StageSink(spark, root, first_day)
     target = os.path.join(root, "daily_demand")
 
     def process(pages: DataFrame, batch_id: int) -> None:
-        before = sink.read().select("id", "load_day").cache()
-        new = sink.process(pages, batch_id)
-        ids = new.select("id").distinct()
-        moved = before.join(ids, "id", "left_semi").groupBy("id").agg(F.min("load_day").alias("load_day"))
-        affected = new.select("load_day").union(moved.select("load_day")).distinct()
+        rows = sink.process(pages, batch_id)
+        seen = rows.select("id", F.col("load_day").alias("seen")).distinct()
+        later = sink.read().select("id", "load_day").join(seen, "id").where("load_day > seen")
+        later = later.groupBy("id", "seen").agg(F.min("load_day").alias("load_day"))
+        affected = rows.select("load_day").union(later.select("load_day")).distinct()
         days = [r["load_day"] for r in affected.collect()]
-        before.unpersist()
+        rows.unpersist()
         if not days:
             return
         demand = reports.daily_demand_by_role(sink.read()).where(F.col("load_day").isin(days))
@@ -173,7 +177,9 @@ class VaultFeed:
     A day is complete once a fetch arrives more than ``lateness_days`` after
     it, or when the landed files are exhausted. While the warehouse is empty,
     a run of complete days is published as one backfill; afterwards each newly
-    complete day is loaded on its own, in order.
+    complete day is loaded on its own, in order. Pages that land after their day
+    was published are noted, and the end of the run publishes the latest day
+    anew with them.
     """
 
     def __init__(self, spark: SparkSession, root: str, first_day: dt.date, initial_settings: DataFrame, source_label: str):
@@ -183,6 +189,7 @@ class VaultFeed:
         self.first_day = first_day
         self.init = initial_settings
         self.progress = os.path.join(root, "progress.json")
+        self.late = os.path.join(root, "late.json")
         self.fs = _FS(spark, root)
 
     def _seen_until(self) -> dt.datetime | None:
@@ -192,7 +199,11 @@ class VaultFeed:
         return dt.datetime.fromisoformat(v) if v else None
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
-        self.sink.process(pages, batch_id)
+        published = self.wh.last_published()
+        if published is not None and not pages.where(F.col("load_day") <= F.lit(published)).isEmpty():
+            # Noted before the rows are stored, so a stop in between cannot lose the note.
+            self.fs.write_text(self.late, json.dumps({"open": True}))
+        self.sink.process(pages, batch_id).unpersist()
         m = pages.agg(F.max("fetched_at")).first()[0]
         seen = self._seen_until()
         if m is not None and (seen is None or m.replace(tzinfo=None) > seen):
@@ -210,8 +221,7 @@ class VaultFeed:
         staged = self.sink.read()
         if start is None and len(days) > 1:
             upto = days[-1]
-            cal = self.spark.createDataFrame([(d,) for d in days], "load_day date")
-            h = History(staged.where(F.col("load_day") <= F.lit(upto)), cal, source=self.wh.source)
+            h = self._history(upto)
             _, after = settings_ops.load_period(self.init)
             self.wh.publish_backfill(h.vault, h.report, upto, after)
             return
@@ -219,8 +229,23 @@ class VaultFeed:
             _, after = settings_ops.load_period(self.wh.settings(self.init))
             self.wh.apply_day(d, staged.where(F.col("load_day") == F.lit(d)), after)
 
+    def _history(self, upto: dt.date) -> History:
+        days = [self.first_day + dt.timedelta(days=i) for i in range((upto - self.first_day).days + 1)]
+        cal = self.spark.createDataFrame([(d,) for d in days], "load_day date")
+        return History(self.sink.read().where(F.col("load_day") <= F.lit(upto)), cal, source=self.wh.source)
+
+    def apply_late_pages(self) -> None:
+        """Publish the latest day anew if pages of published days have landed since."""
+        day = self.wh.last_published()
+        if day is None or not self.fs.exists(self.late) or not json.loads(self.fs.read_text(self.late))["open"]:
+            return
+        h = self._history(day)
+        self.wh.publish_correction(h.vault, h.report, day, self.wh.settings(self.init))
+        self.fs.write_text(self.late, json.dumps({"open": False}))
+
     def run(self, source: str, last_day: dt.date) -> DataFrame:
         stream = read_landing_stream(self.spark, source)
         _run(stream.writeStream.foreachBatch(self.process), os.path.join(self.sink.root, "_checkpoint_vault"))
         self.apply_until(last_day)
+        self.apply_late_pages()
         return self.wh.report()
