@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts of each label from which training rows are chosen side by side.
+PARTS = 256
+
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document's label is kept from training: a third of all ids, by their checksum."""
@@ -20,9 +23,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int, max_bytes: in
     """
     sized = docs.where(F.octet_length("text").between(1, max_bytes) & ~held_out() & F.col("doc_id").isNotNull())
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = sized.select("doc_id").distinct().join(known, "doc_id").withColumn("place", F.row_number().over(order))
-    ids = ids.where(F.col("place") <= rows).select("doc_id", "label")
+    ids = sized.select("doc_id").distinct().join(known, "doc_id").withColumn("part", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(PARTS)))
+    # First within the parts of a label, then among what they leave: one label may hold most documents.
+    for group in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    ids = ids.select("doc_id", "label")
     # The ids are bounded by ``rows`` for each label.
     picked = sized.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     return picked.groupBy("doc_id").agg(F.first("label").alias("label"), F.min("text").alias("text")).orderBy("label", F.xxhash64("doc_id"))

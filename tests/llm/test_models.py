@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from jobvault.llm import languages, quality, toxicity
+from jobvault.llm import labelled, languages, quality, toxicity
 from jobvault.llm.textbytes import blocks
 
 rng = random.Random(9)
@@ -89,3 +89,12 @@ def test_repetitive_texts_rank_lower(spark):
     found = {r["doc_id"]: r for r in quality.score_quality(docs, quality.train(docs, labels)).collect()}
     assert all(found[k]["predicted"] == y for k, _, y in rows) and 0 <= found[500]["score"] <= 1
     assert quality.score_quality(docs.where(F.lit(False)), quality.train(docs, labels.where(F.lit(False)))).count() == 0
+
+
+def test_training_rows_are_the_first_of_each_label_by_hash(spark):
+    rows = [(k, f"text {k}", "a" if k % 10 else "b") for k in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    ordered = docs.where(~labelled.held_out()).orderBy(F.xxhash64("doc_id")).collect()
+    expected = {r["doc_id"] for name in "ab" for r in [r for r in ordered if r["label"] == name][:20]}
+    got = labelled.training_sample(docs.select("doc_id", "text"), docs.select("doc_id", "label"), 20, 1000).collect()
+    assert len(got) == 40 and {r["doc_id"] for r in got} == expected
