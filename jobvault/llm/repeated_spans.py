@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobvault.llm.textbytes import blocks, mix, prefix_hash, span_hash, window_hash
+from jobvault.llm.textbytes import blocks, mix, prefix_hash, span_hash, string_hash, window_hash
 from jobvault.session import save_table
 
 #: Bytes of an anchor.
@@ -90,8 +90,8 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         self.data = np.concatenate([data, np.zeros(1, np.uint8)])
-        self.prefix = prefix_hash(data)
         self.starts, self.sizes = starts, ends - starts
+        self.prefix = string_hash(data, starts, self.sizes)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bytes that suffixes ``a`` and ``b`` share from their start, pair by pair."""
@@ -99,7 +99,7 @@ class Suffixes:
         x, y = self.starts[a], self.starts[b]
         while (low < high).any():
             mid = (low + high + 1) // 2
-            same = span_hash(self.prefix, x, x + mid) == span_hash(self.prefix, y, y + mid)
+            same = self.prefix[x + mid] - self.prefix[x] == self.prefix[y + mid] - self.prefix[y]
             low, high = np.where(same, mid, low), np.where(same, high, mid - 1)
         return low
 

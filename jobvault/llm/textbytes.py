@@ -79,12 +79,29 @@ def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums of a polynomial hash modulo 2**64, one longer than the data."""
     up, _ = _powers(len(data) + 1)
     out = np.zeros(len(data) + 1, np.uint64)
-    np.take(_RANDOM, data, out=out[1:])
+    np.take(_RANDOM, data, out=out[1:], mode="clip")
     out[1:] *= up[: len(data)]
     np.cumsum(out[1:], out=out[1:])
     return out
 
 
+def string_hash(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Prefix sums for strings laid end to end, each hashed with powers of its own.
+
+    ``out[start + n] - out[start]`` is the hash of a string's first ``n`` bytes,
+    comparable between strings. The powers reach only as far as the longest string.
+    """
+    up, _ = _powers(int(sizes.max(initial=0)) + 1)
+    out = np.zeros(len(data) + 1, np.uint64)
+    np.take(_RANDOM, data, out=out[1:], mode="clip")
+    first = np.repeat(starts.astype(np.int32), sizes)
+    for k in range(0, len(data), BLOCK):
+        inside = np.arange(k, min(k + BLOCK, len(data)), dtype=np.int32) - first[k : k + BLOCK]
+        out[1 + k : 1 + k + BLOCK] *= up[inside]
+    np.cumsum(out[1:], out=out[1:])
+    return out
+
+
 def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span of the data that ``prefix`` belongs to; equal bytes have equal hashes anywhere."""
     _, down = _powers(len(prefix))
