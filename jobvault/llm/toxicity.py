@@ -1,11 +1,12 @@
 """Toxicity scores from a small bidirectional gated recurrent network, trained and applied in numpy.
 
 A word enters as an embedding of itself plus the mean embedding of its
-character trigrams, so unseen spellings are still read. Attention pools the
-states of both directions over a window of words. Windows overlap by a quarter
-and cover the whole text; a text is as toxic as its worst window. Labels hold for
-whole texts, so training moves from random windows to those that the network
-itself finds worst.
+character trigrams, so unseen spellings are still read. Long runs without a
+blank, as in scripts that write none, are split into several words. Attention
+pools the states of both directions over a window of words. Windows overlap by a
+quarter and cover the whole text; a text is as toxic as its worst window. Labels
+hold for whole texts, so training moves from random windows to those that the
+network itself finds worst.
 """
 
 from __future__ import annotations
@@ -26,6 +27,15 @@ STRIDE = 24
 #: Bytes of text scored at once: small enough for the arrays to stay in a core's cache.
 BLOCK = 1 << 18
 
+#: Longest run of bytes without a blank that is read as one word.
+#: Longer parts are read in overlapping pieces of ``PIECE`` bytes, one every ``PIECE_STRIDE``.
+LONGEST = 40
+PIECE = 9
+PIECE_STRIDE = 3
+
+#: ASCII bytes other than letters and digits.
+SIGN = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
+
 WORD_ROWS = 1 << 15
 CHAR_ROWS = 1 << 13
 DIM = 8
@@ -47,19 +57,55 @@ def _sum_rows(ids: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     return np.stack([np.bincount(ids, row, rows) for row in values], axis=1).astype(np.float32)
 
 
+def _signs(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to punctuation, symbols and blanks of ASCII, Latin-1, general and CJK punctuation."""
+    after = np.append(data[1:], 0)
+    two, three = data == 0xC2, ((data == 0xE2) | (data == 0xE3)) & (after == 0x80)
+    out = SIGN[data] | two | three
+    out[1:] |= two[:-1] | three[:-1]
+    out[2:] |= three[:-2]
+    return out
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of texts, each followed by a blank: bytes, start and end of every word, and the index of each text's first word.
+
+    A run of more than ``LONGEST`` bytes without a blank is split where letters
+    and signs meet. Parts that are still longer give overlapping pieces, so
+    every byte is read and a short word lies whole in one of them.
+    """
+    starts, ends, first = words(data, offsets)
+    if (ends - starts > LONGEST).any():
+        sign = _signs(data)
+        meet = np.flatnonzero(sign[1:] != sign[:-1]) + 1
+        run = np.maximum(np.searchsorted(starts, meet, "right") - 1, 0)
+        meet = meet[(ends[run] - starts[run] > LONGEST) & (meet > starts[run]) & (meet < ends[run])]
+        starts, ends = np.sort(np.append(starts, meet)), np.sort(np.append(ends, meet))
+        size = ends - starts
+        count = np.where(size > LONGEST, 1 - (PIECE - size) // PIECE_STRIDE, 1)
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        long, ends = np.repeat(size > LONGEST, count), np.repeat(ends, count)
+        starts = np.repeat(starts, count) + nth * PIECE_STRIDE
+        ends = np.where(long, np.minimum(starts + PIECE, ends), ends)
+        first = np.searchsorted(starts, offsets)
+    room = ends - starts + 1
+    at = np.cumsum(room) - room
+    spaced = data[np.minimum(np.arange(room.sum()) + np.repeat(starts - at, room), len(data) - 1)]
+    spaced[at + room - 1] = 32
+    return spaced, at, at + room - 1, first
+
+
 class Words:
     """The words of a block of texts: for each its place in a list of distinct words and their trigrams."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        data = LOWER[data]
-        starts, ends, self.first = words(data, offsets)
-        prefix = prefix_hash(data)
-        names, at, self.ids = np.unique(span_hash(prefix, starts, ends), return_index=True, return_inverse=True)
+        data, starts, ends, self.first = split_words(LOWER[data], offsets)
+        names, at, self.ids = np.unique(span_hash(prefix_hash(data), starts, ends), return_index=True, return_inverse=True)
         self.word = (mix(names) & np.uint64(WORD_ROWS - 1)).astype(np.int64)
         # Trigrams reach over the word's edges, so short words have some too.
-        edged = np.concatenate([[32], np.where(data < 33, 32, data), [32, 32]]).astype(np.uint8)
+        edged = np.concatenate([[32], np.where(data < 33, 32, data), [32]]).astype(np.uint8)
         grams = (mix(window_hash(prefix_hash(edged), 3)) & np.uint64(CHAR_ROWS - 1)).astype(np.int64)
-        sizes = np.minimum(ends[at] - starts[at], 40)
+        sizes = ends[at] - starts[at]
         self.gram_starts = np.concatenate(([0], np.cumsum(sizes)))[:-1].astype(np.int64)
         inside = np.arange(sizes.sum()) - np.repeat(self.gram_starts, sizes)
         self.grams, self.sizes = grams[np.repeat(starts[at], sizes) + inside], sizes

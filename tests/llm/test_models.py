@@ -60,6 +60,27 @@ def test_toxic_word_is_found_anywhere_in_a_long_text(spark):
     assert [r["doc_id"] for r in toxicity.drop_toxic(docs, net).collect()] == [2]
 
 
+def test_toxic_word_is_found_late_in_a_run_without_blanks():
+    texts = [_text(NORTH, 60) for _ in range(120)]
+    labels = [k % 2 for k in range(120)]
+    net = toxicity.train_network([t.replace("skog", "grimblor", 8) if y else t for t, y in zip(texts, labels)], labels)
+    for joint in ("\u00a0", "_", "</b><b>", ""):
+        clean = _text(NORTH, 300).replace(" ", joint)
+        scores = _scores(net, [clean, clean + joint + "grimblor" + joint + clean[:50]])
+        assert scores[1] >= toxicity.THRESHOLD > scores[0], joint
+
+
+def test_every_short_string_of_a_long_run_lies_in_a_word():
+    run = "".join(f"{k:03x}" for k in range(400))
+    texts = ["a b", run, "", f"c{run}", "d"]
+    for _, _, data, offsets in blocks(pa.array(texts)):
+        spaced, starts, ends, first = toxicity.split_words(data, offsets)
+        found = [[spaced[i:j].tobytes().decode() for i, j in zip(starts[a:b], ends[a:b])] for a, b in zip(first, first[1:])]
+        assert found[0] == ["a", "b"] and found[2] == [] and found[4] == ["d"]
+        for text, parts in zip(texts[1:4:2], found[1:4:2]):
+            assert {text[k : k + 6] for k in range(len(text) - 5)} <= {x[k : k + 6] for x in parts for k in range(len(x) - 5)}
+
+
 def test_gradients_match_differences():
     net = toxicity.Network(1)
     gen = np.random.default_rng(0)
