@@ -33,9 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sampled segmentation of every document: its piece ids, ready for training."""
+    """A sampled segmentation of every copy of a document, each its own: piece ids, ready for training."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_sampling.sample_pieces(docs, path, k=1)
+    return piece_sampling.sample_copies(docs, path)
 
 
 STAGES = [

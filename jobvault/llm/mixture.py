@@ -198,6 +198,9 @@ def _cut(narrow: DataFrame, extra: dict[tuple, int]) -> tuple[dict, dict]:
 
 
 def repeat_to_mix(docs: DataFrame, share: float = 1.5) -> DataFrame:
-    """``docs`` as a training mix: every row stays at least once, and rows of wanted sources come up to three times."""
+    """``docs`` as a training mix: every row stays at least once, and rows of wanted sources come up to three times.
+
+    ``copy`` numbers a row's copies from 1, and ``copies`` tells how many there are.
+    """
     mixed = mix_sources(docs, F.array("source"), share=share, least=1)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(c for c in docs.columns if c not in ("copy", "copies")), "copy", "copies")

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobvault.llm.textbytes import mix
@@ -252,6 +252,14 @@ def sample_segmentations(texts: list[str], seeds: list[int], pieces: Pieces, k:
     return out
 
 
+def sample_copies(docs: DataFrame, model_path: str, seed: int = 5) -> DataFrame:
+    """:func:`sample_pieces` for rows repeated as ``copy`` 1 to ``copies``: copy ``n`` gets the text's sample ``n``.
+
+    Copies of a text with fewer segmentations than copies take them in turn.
+    """
+    return _sample(docs.where("copy = 1"), model_path, F.col("copies"), seed, fill=True)
+
+
 def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, seed: int = 5) -> DataFrame:
     """``k`` sampled segmentations of every text: ``doc_id``, ``sample`` from 1, ``pieces``, ``log_prob``, ``inclusion``, ``restored``.
 
@@ -259,20 +267,29 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, seed: int = 5) -
     agree. ``restored`` tells whether decoding the pieces gives the text again.
     A null text counts as empty; an empty text is one blank mark.
     """
+    return _sample(docs, model_path, F.lit(k), seed, fill=False)
+
+
+def _sample(docs: DataFrame, model_path: str, k: Column, seed: int, fill: bool) -> DataFrame:
+    """``k`` segmentations of each row's text; with ``fill``, those of a text that has fewer are repeated."""
     seeds = F.xxhash64(F.lit(seed), "doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model_path)
         for batch in batches:
-            ids, keys, texts = (c.to_pylist() for c in batch.columns)
+            # Texts with as many samples are drawn together.
+            batch = batch.take(pa.array(np.argsort(batch.column(3).to_numpy(), kind="stable")))
+            ids, keys, texts, counts = (c.to_pylist() for c in batch.columns)
             texts = [t or "" for t in texts]
             at = 0
             while at < len(texts):
                 end, size = at, 0
-                while end < len(texts) and (end == at or size + len(texts[end]) <= BLOCK_CHARS):
+                while end < len(texts) and counts[end] == counts[at] and (end == at or size + len(texts[end]) <= BLOCK_CHARS):
                     size += len(texts[end])
                     end += 1
-                drawn = sample_segmentations(texts[at:end], keys[at:end], pieces, k)
+                drawn = sample_segmentations(texts[at:end], keys[at:end], pieces, counts[at])
+                if fill:
+                    drawn = [[samples[m % len(samples)] for m in range(counts[at])] for samples in drawn]
                 rows = [
                     (ids[at + n], m + 1, log, inclusion, pieces.decode(found) == texts[at + n])
                     for n, samples in enumerate(drawn)
@@ -289,6 +306,6 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, seed: int = 5) -
                 )
                 at = end
 
-    return docs.select("doc_id", seeds, "text").mapInArrow(
+    return docs.select("doc_id", seeds, "text", k.alias("k")).mapInArrow(
         run, "doc_id bigint, sample int, pieces array<int>, log_prob double, inclusion double, restored boolean"
     )

@@ -6,9 +6,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from jobvault.llm.mixture import mix_sources, route, targets
+from jobvault.llm.mixture import mix_sources, repeat_to_mix, route, targets
 from jobvault.llm.permutation_index import nearest_neighbours
-from jobvault.llm.piece_sampling import load, sample_pieces, sample_segmentations
+from jobvault.llm.piece_sampling import load, sample_copies, sample_pieces, sample_segmentations
 from jobvault.llm.segment_search import largest_products
 from jobvault.llm.token_counts import TokenTree, count_edited
 from jobvault.llm.token_counts import load as load_counter
@@ -77,6 +77,19 @@ def test_samples_are_distinct_and_restore_the_text(spark):
     assert len({(r["doc_id"], tuple(r["pieces"])) for r in rows}) == len(rows)
 
 
+def test_copies_of_a_document_get_samples_of_their_own(spark):
+    rows = [(k, text, copy, n) for k, (text, n) in enumerate([("some words to cut", 3), ("", 2), ("other words", 1)]) for copy in range(1, n + 1)]
+    found = sample_copies(spark.createDataFrame(rows, "doc_id long, text string, copy int, copies int"), MODEL).collect()
+    assert sorted((r["doc_id"], r["sample"]) for r in found) == [(k, copy) for k, _, copy, _ in rows]
+    assert len({tuple(r["pieces"]) for r in found if r["doc_id"] == 0}) == 3 and all(r["restored"] for r in found)
+
+
+def test_training_mix_numbers_its_copies(spark):
+    docs = spark.createDataFrame([(k, "w " * 20, "xyz"[k % 3]) for k in range(300)], "doc_id long, text string, source string")
+    by = repeat_to_mix(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("copy")).alias("copy"), F.max("copies").alias("copies")).collect()
+    assert len(by) == 300 and all(r["copy"] == list(range(1, r["copies"] + 1)) for r in by) and max(r["copies"] for r in by) > 1
+
+
 def test_first_samples_follow_the_probabilities():
     pieces = load(MODEL)
     share = {tuple(ids.tolist()): np.exp(log) for ids, log, _ in sample_segmentations(["of it"], [1], pieces, 10_000)[0]}
