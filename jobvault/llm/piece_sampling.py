@@ -31,7 +31,7 @@ from jobvault.llm.textbytes import mix
 SPACE = 0x2581
 LITERAL = 0x110000
 
-#: Longest word that forms one lattice; longer runs without a blank are cut.
+#: Words of more characters are cut where no piece of the vocabulary reaches over.
 LONGEST = 48
 
 #: Characters of text drawn at once.
@@ -77,6 +77,17 @@ class Pieces:
             self.piece[number[names[k]]], self.share[number[names[k]]] = k, p
         self.depth = max(map(len, number))
 
+    def free(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Which of these places (ascending) no piece from an earlier one of them reaches over."""
+        reach, at, node = places + 1, np.arange(len(places)), self.start[codes[places]]
+        for depth in range(1, self.depth):
+            on = (node > 0) & (places[at] + depth < len(codes))
+            at, node = at[on], node[on]
+            node = self.child[node, self.kind[codes[places[at] + depth]]]
+            whole = self.piece[node] >= 0
+            reach[at[whole]] = places[at[whole]] + depth + 1
+        return np.append(0, np.maximum.accumulate(reach)[:-1]) <= places
+
     def spell(self, ids: np.ndarray) -> np.ndarray:
         """Replace characters without a piece (negative) by the pieces of their bytes."""
         if not (ids < 0).any():
@@ -115,8 +126,11 @@ class Lattices:
         begins = (blank & ~np.roll(blank, 1)) | line | np.roll(line, 1)
         begins[text_start] = True
         at = np.flatnonzero(begins)
-        begins |= (np.arange(len(codes)) - np.repeat(at, np.diff(np.append(at, len(codes))))) % LONGEST == 0
-        at = np.flatnonzero(begins)
+        length = np.diff(np.append(at, len(codes)))
+        long = np.flatnonzero(np.repeat(length > LONGEST, length))
+        if len(long):
+            begins[long[pieces.free(codes, long)]] = True
+            at = np.flatnonzero(begins)
         length = np.diff(np.append(at, len(codes)))
         self.first_word = np.append(np.searchsorted(at, text_start), len(at))
         inside = (np.arange(len(codes)) - np.repeat(at, length)).astype(np.uint64)
@@ -143,7 +157,7 @@ class Lattices:
         piece[0, alone] = np.where(codes[alone] < 128, pieces.byte[np.minimum(codes[alone], 127)], -codes[alone] - 1)
         # Total probability of all ways from each place to the word's end, from the last character on.
         ahead = np.ones(n + 1)
-        order = np.argsort(left.astype(np.uint8), kind="stable")
+        order = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
         ends = np.cumsum(np.bincount(left, minlength=LONGEST + 1))
         for r in range(1, LONGEST + 1):
             rows = order[ends[r - 1] : ends[r]]
@@ -152,15 +166,27 @@ class Lattices:
                 for depth in range(min(r, pieces.depth)):
                     total += share[depth, rows] * (ahead[rows + depth + 1] if depth + 1 < r else 1)
                 ahead[rows] = total
+        ahead = np.log(ahead)
+        # Of longer words the probability itself would be too small for a float.
+        deep = np.arange(pieces.depth)[:, None]
+        for r in range(LONGEST + 1, len(ends)):
+            rows = order[ends[r - 1] : ends[r]]
+            if len(rows):
+                near = ahead[np.minimum(rows + 1 + deep, n)]
+                ways = np.where(deep < r, share[:, rows] * np.exp(np.where(deep < r, near - near[0], 0)), 0)
+                ahead[rows] = near[0] + np.log(ways.sum(0))
         back, row = np.nonzero(share[::-1] > 0)
         order = np.argsort(row, kind="stable")
         row, depth = row[order], pieces.depth - 1 - back[order]
         done = depth + 1 == left[row]
         self.to = np.where(done, 0, row + depth + 2)
-        self.share = np.minimum(1, share[depth, row] * np.where(done, 1, ahead[row + depth + 1]) / ahead[row])
+        on = share[depth, row] * np.exp(np.where(done, 0, ahead[row + depth + 1]) - ahead[row])
+        start = np.searchsorted(row, np.arange(n + 1))
+        # Rounding must not leave a chance for another way where there is only one.
+        self.share = on / np.repeat(np.add.reduceat(on, start[:-1]), np.diff(start))
         self.log = np.log(self.share)
         self.ids = piece[depth, row]
-        self.first = np.concatenate(([0], np.searchsorted(row, np.arange(n + 1))))
+        self.first = np.concatenate(([0], start))
         self.state = row + 1
 
     def draw(self, seeds: list[int], turn: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +197,7 @@ class Lattices:
         words, taken, at, state = [], [], np.arange(len(self.words)), self.words
         count = np.diff(self.first_word)
         place = np.arange(len(at)) - np.repeat(self.first_word[:-1], count)
-        key = mix(np.repeat(mix(np.array(seeds, np.int64).view(np.uint64)), count) + (place * 4096 + turn * LONGEST).astype(np.uint64))
+        key = mix(np.repeat(mix(np.array(seeds, np.int64).view(np.uint64)), count) + ((place << 32) + turn).astype(np.uint64))
         while len(at):
             edge, last = self.first[state], self.first[state + 1] - 1
             left = (mix(key[at] + np.uint64(len(taken))) >> np.uint64(11)) * 2.0**-53 - self.share[edge]

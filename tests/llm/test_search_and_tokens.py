@@ -77,6 +77,19 @@ def test_samples_are_distinct_and_restore_the_text(spark):
     assert len({(r["doc_id"], tuple(r["pieces"])) for r in rows}) == len(rows)
 
 
+def test_pieces_reach_over_any_place_of_a_long_run():
+    pieces = load(MODEL)
+    run = "x" * 960
+    ids = [s[0][0] for s in sample_segmentations([run] * 300, list(range(300)), pieces, 1)]
+    ends = np.array([np.bincount(np.cumsum([len(pieces.text[k]) for k in x]), minlength=len(run) + 2) for x in ids])
+    assert all(pieces.decode(x) == run for x in ids) and ends[:, 3 : len(run)].sum(0).max() < 300
+    # Each segmentation's probability is that of its pieces among all ways, also where those are too many to list.
+    share = dict(zip(pieces.piece.tolist(), pieces.share.tolist()))
+    drawn = [s[0] for s in sample_segmentations([run] * 5, list(range(5)), pieces, 1)]
+    total = [log - sum(np.log(share[k]) for k in x.tolist()) for x, log, _ in drawn]
+    assert np.ptp(total) < 1e-6
+
+
 def test_copies_of_a_document_get_samples_of_their_own(spark):
     rows = [(k, text, copy, n) for k, (text, n) in enumerate([("some words to cut", 3), ("", 2), ("other words", 1)]) for copy in range(1, n + 1)]
     found = sample_copies(spark.createDataFrame(rows, "doc_id long, text string, copy int, copies int"), MODEL).collect()
