@@ -3,8 +3,7 @@
 A word enters as an embedding of itself plus the mean embedding of its
 character trigrams, so unseen spellings are still read. Long runs without a
 blank, as in scripts that write none, are split into several words. Attention
-pools the states of both directions over a window of words. Windows overlap by a
-quarter and cover the whole text; a text is as toxic as its worst window. Labels
+pools the states of both directions over a window of words. Windows overlap and cover the whole text; a text is as toxic as its worst window. Labels
 hold for whole texts, so training moves from random windows to those that the
 network itself finds worst.
 """
@@ -20,9 +19,10 @@ from pyspark.sql import DataFrame
 from jobvault.llm.labelled import held_out, training_sample
 from jobvault.llm.textbytes import LOWER, blocks, mix, prefix_hash, span_hash, window_hash, words
 
-#: Words of a window, and from one window's start to the next.
+#: Words of a window, and from one window's start to the next: in training, and closer together in scoring.
 WINDOW = 32
 STRIDE = 24
+SCORE_STRIDE = 12
 
 #: Bytes of text scored at once: small enough for the arrays to stay in a core's cache.
 BLOCK = 1 << 18
@@ -110,13 +110,13 @@ class Words:
         inside = np.arange(sizes.sum()) - np.repeat(self.gram_starts, sizes)
         self.grams, self.sizes = grams[np.repeat(starts[at], sizes) + inside], sizes
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Word ids of all windows, padded with the number of distinct words, and the text of each window."""
         count = np.diff(self.first)
-        per_text = np.where(count > 0, np.maximum(1, 1 - (WINDOW - count) // STRIDE), 0)
+        per_text = np.where(count > 0, np.maximum(1, 1 - (WINDOW - count) // stride), 0)
         text = np.repeat(np.arange(len(count)), per_text)
         nth = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        at = (self.first[text] + nth * STRIDE)[:, None] + np.arange(WINDOW)
+        at = (self.first[text] + nth * stride)[:, None] + np.arange(WINDOW)
         inside = at < self.first[text + 1][:, None]
         ids = np.append(self.ids, 0)
         return np.where(inside, ids[np.minimum(at, len(self.ids))], len(self.word)), text
@@ -213,7 +213,7 @@ class Network:
         out = np.full(len(offsets) - 1, -np.inf)
         text = Words(data, offsets) if len(data) else None
         if text is not None and len(text.ids):
-            ids, owner = text.windows()
+            ids, owner = text.windows(SCORE_STRIDE)
             np.maximum.at(out, owner, self.forward(self.embed(text), ids))
         return _sigmoid(np.where(np.isinf(out), min(0.0, self.w["bias"][0]) - 3, out))
 
@@ -245,7 +245,7 @@ def train_network(texts: list[str], labels: list[int], epochs: int = 9, batch: i
     text = Words(data, offsets) if len(data) else None
     if text is None or not len(text.ids):
         return net
-    ids, owner = text.windows()
+    ids, owner = text.windows(STRIDE)
     wanted = np.asarray(labels, np.float32)
     spare = owner % 5 == 4
     spare_owner = owner[spare]
@@ -253,7 +253,7 @@ def train_network(texts: list[str], labels: list[int], epochs: int = 9, batch: i
     first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     size = np.diff(np.r_[first, len(owner)])
     # The same windows in blocks, with fewer distinct words each, for scoring them all.
-    parts = [(part, part.windows()[0]) for _, _, x, at in blocks(pa.array(texts, pa.string()), BLOCK) if len((part := Words(x, at)).ids)]
+    parts = [(part, part.windows(STRIDE)[0]) for _, _, x, at in blocks(pa.array(texts, pa.string()), BLOCK) if len((part := Words(x, at)).ids)]
     adam = _Adam(net.w, rate)
     for epoch in range(epochs):
         if epoch < epochs // 3:
