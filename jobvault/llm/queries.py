@@ -1,4 +1,4 @@
-"""Training-data reports over a folder with ``documents``, ``embeddings`` and ``labels`` as Parquet."""
+"""Training-data reports over a folder with ``documents``, ``embeddings``, ``labels``, ``benchmark`` and ``pages`` as Parquet."""
 
 from __future__ import annotations
 
@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobvault.llm import languages, mixture, near_duplicates, permutation_index, piece_sampling, quality, repeated_spans, segment_search, toxicity
+from jobvault.llm import (
+    languages,
+    lexical_search,
+    main_text,
+    mixture,
+    near_duplicates,
+    permutation_index,
+    piece_sampling,
+    quality,
+    repeated_spans,
+    segment_search,
+    toxicity,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,3 +80,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     labels = _read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     return quality.score_quality(docs, quality.train(docs, labels))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.ranked_search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_read(spark, folder, "pages").select("page_id", "url", "html"))
