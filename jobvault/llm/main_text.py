@@ -20,7 +20,8 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from jobvault.llm.carried import carried
 
 #: Share of the level of the page's text that a path has to reach.
 THRESHOLD = 0.2
@@ -212,8 +213,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``text`` and ``n_chars`` are replaced; ``html`` goes. Repeated rows stay. A
     page is read whole by one task, which needs a few times its size.
     """
-    rest = [c for c in pages.columns if c.lower() not in ("html", "text", "n_chars")]
-    # Plain names on the way: a column's own one may hold dots.
-    kept = pages.select(*(F.col(f"`{c.replace('`', '``')}`").alias(f"c{k}") for k, c in enumerate(rest)), "html")
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema[:-1]]
-    return kept.mapInArrow(_extract, ", ".join([*fields, "text string, n_chars bigint"])).toDF(*rest, "text", "n_chars")
+    names, columns, schema = carried(pages, ("html", "text", "n_chars"))
+    texts = pages.select(*columns, "html").mapInArrow(_extract, ", ".join([*schema, "text string, n_chars bigint"]))
+    return texts.toDF(*names, "text", "n_chars")

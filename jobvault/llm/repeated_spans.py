@@ -5,12 +5,16 @@ around shared parts need a closer look. From each run of ``length`` bytes the
 part of ``GRAM`` bytes with the smallest hash becomes an anchor: equal runs
 choose equal anchors, and about one position in sixty is one. Anchors that
 occur once are dropped. Where an anchor occurs again with the same
-surroundings, all of them are repeated. The other surroundings of one anchor
-meet in a task, which sorts the suffixes that start at the anchor, and the
-reversed ones that end there. The mergesort compares two suffixes by a binary
-search for their common extension on prefix hashes, and checks the extensions
-found against the bytes. Two surroundings share a run if they fall in one class
-of either order.
+surroundings, by two independent hashes, all of them are repeated. The other
+surroundings of one anchor meet in a task, which sorts the suffixes that start at
+the anchor, and the reversed ones that end there. The mergesort compares two
+suffixes by a binary search for their common extension on prefix hashes, and
+checks the extensions found against the bytes. Two surroundings share a run if
+they fall in one class of either order.
+
+An anchor with very many surroundings is split until each part fits in a task.
+Runs that reach far to its left have more bytes before the anchor in common, the
+others more bytes behind it, so each half groups by a longer string.
 """
 
 from __future__ import annotations
@@ -19,11 +23,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobvault.llm.carried import carried
 from jobvault.llm.textbytes import blocks, mix, prefix_hash, span_hash, string_hash, window_hash
 from jobvault.session import save_table
 
@@ -33,11 +38,14 @@ GRAM = 64
 #: Bytes of text scanned at once: small enough for the arrays to stay in a core's cache.
 BLOCK = 1 << 18
 
-#: Most surroundings of one anchor sorted in one task; beyond it their runs are counted by a shuffle.
-SORT_LIMIT = 100_000
+#: Most surroundings sorted together; an anchor with more is split by the bytes next to it.
+SORT_LIMIT = 20_000
+
+#: Places or bytes of text turned into Python objects at once.
+PLACES, TEXT_BYTES = 4096, 1 << 22
 
 #: Most places or spans (16 bytes each) sent to every executor; beyond it the texts are joined by shuffle.
-BROADCAST_ITEMS = 4_000_000
+BROADCAST_ITEMS = 1_000_000
 
 
 # ------------------------------------------------------------------ anchors
@@ -53,10 +61,10 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Row, position in the text, hash of the anchor and hash of its surroundings."""
+    """Row, position in the text, hash of the anchor and two hashes of its surroundings."""
     if len(data) < length:
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     width = length - GRAM + 1
     prefix = prefix_hash(data)
     gram = mix(window_hash(prefix, GRAM))
@@ -69,18 +77,18 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     row = np.searchsorted(offsets, chosen, "right") - 1
     start = np.maximum(offsets[row], chosen - (length - GRAM))
     end = np.minimum(offsets[row + 1], chosen + length)
-    around = span_hash(prefix, start, end) + mix(((end - start) * 65536 + chosen - start).astype(np.uint64))
-    return row, chosen - offsets[row], gram[chosen].view(np.int64), mix(around).view(np.int64)
+    place = mix(((end - start) * 65536 + chosen - start).astype(np.uint64))
+    around = [mix(span_hash(p, start, end) + place).view(np.int64) for p in (prefix, prefix_hash(data ^ 0x55))]
+    return row, chosen - offsets[row], gram[chosen].view(np.int64), *around
 
 
 def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
         for i, _, data, offsets in blocks(batch.column(1), BLOCK):
-            row, pos, gram, around = _anchors(data, offsets, length)
+            row, pos, gram, around, again = _anchors(data, offsets, length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), pa.array(around), pa.array(keys[i + row]), pa.array(pos.astype(np.int32))],
-                names=["gram", "around", "text_key", "pos"],
+                [pa.array(gram), pa.array(around), pa.array(again), batch.column(0).take(pa.array(i + row)), pa.array(pos.astype(np.int32))],
+                names=["gram", "around", "around_again", "text_key", "pos"],
             )
 
 
@@ -162,102 +170,120 @@ class Suffixes:
         return out
 
 
-def shared_reach(group: np.ndarray, lefts: list[bytes], rights: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+def _reversed(data: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Strings laid end to end, each turned around."""
+    inside = np.arange(len(data)) - np.repeat(ends - sizes, sizes)
+    return data[np.repeat(ends - 1, sizes) - inside]
+
+
+def shared_reach(group: np.ndarray, lefts: pa.Array, rights: pa.Array, low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """How far to the left and right of its anchor each text lies in runs that another text of its group has too.
 
     ``lefts`` hold the bytes before the anchor, ``rights`` those from its start
-    on. Runs have ``length`` bytes and contain the anchor. Without such a run
-    both values are -1.
+    on. Runs have ``length`` bytes, contain the anchor and begin between ``low``
+    and ``high`` bytes before it, which is one range for each group. Without
+    such a run both values are -1.
     """
     n = len(group)
 
-    def ranked(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.array([len(x) for x in parts], np.int64)
-        ends = np.cumsum(sizes)
-        suffixes = Suffixes(np.frombuffer(b"".join(parts), np.uint8), ends - sizes, ends)
+    def ranked(parts: pa.Array, turn: bool) -> tuple[np.ndarray, np.ndarray]:
+        _, _, data, offsets = next(blocks(parts, 1 << 62))
+        ends, sizes = offsets[1:], np.diff(offsets)
+        suffixes = Suffixes(_reversed(data, ends, sizes) if turn else data, offsets[:-1], ends)
         order = suffixes.sort(group)
         return order, suffixes.neighbours(order, group)
 
-    right_order, right_common = ranked(rights)
-    left_order, left_common = ranked([x[::-1] for x in lefts])
+    right_order, right_common = ranked(rights, False)
+    left_order, left_common = ranked(lefts, True)
     most, least = np.full(n, -1, np.int64), np.full(n, -1, np.int64)
     right_class, left_class = np.empty(n, np.int64), np.empty(n, np.int64)
-    for left in range(length - GRAM + 1):
+    for left in range(int(low.min()), int(high.max()) + 1):
         right_class[right_order] = np.cumsum(right_common < length - left)
         left_class[left_order] = np.cumsum(left_common < left)
         both = right_class * (n + 1) + left_class
         order = np.argsort(both)
         level = both[order][1:] == both[order][:-1]
         hit = np.concatenate((order[1:][level], order[:-1][level]))
+        hit = hit[(low[hit] <= left) & (left <= high[hit])]
         most[hit] = left
         least[hit[least[hit] < 0]] = left
     return most, np.where(least < 0, -1, length - least)
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs shared by the surroundings of each anchor; rows arrive sorted by anchor."""
-    held: list[pd.DataFrame] = []
-
-    def found(rows: pd.DataFrame) -> pa.RecordBatch:
-        rows = rows.drop_duplicates(["gram", "text_key", "pos"])
-        group = rows["gram"].to_numpy()
-        left, right = shared_reach(group, rows["left"].tolist(), rows["right"].tolist(), length)
-        hit = left >= 0
-        pos = rows["pos"].to_numpy()[hit]
+    """Runs shared by the surroundings of each anchor; rows arrive sorted by anchor, text and place."""
+    held: list[pa.RecordBatch] = []
+
+    def found(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        name, key, at = (rows.column(c) for c in ("name", "text_key", "pos"))
+        if len(rows) > 1:  # copies of a row in the table give the same place again
+            again = pc.and_(pc.equal(key[1:], key[:-1]), pc.and_(pc.equal(at[1:], at[:-1]), pc.equal(name[1:], name[:-1])))
+            rows = rows.filter(pa.concat_arrays([pa.array([True]), pc.invert(again).combine_chunks()])).combine_chunks()
+        group, low, high, pos = (rows.column(c).to_numpy() for c in ("name", "low", "high", "pos"))
+        left, right = shared_reach(group, rows.column("left"), rows.column("right"), low, high, length)
+        hit = np.flatnonzero(left >= 0)
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows["text_key"].to_numpy()[hit]), pa.array((pos - left[hit]).astype(np.int32)), pa.array((pos + right[hit]).astype(np.int32))],
+            [
+                rows.column("text_key").combine_chunks().take(pa.array(hit)),
+                pa.array((pos[hit] - left[hit]).astype(np.int32)),
+                pa.array((pos[hit] + right[hit]).astype(np.int32)),
+            ],
             names=["text_key", "start", "end"],
         )
 
     for batch in batches:
-        rows = batch.to_pandas()
-        if not len(rows):
-            continue
-        cut = int(np.searchsorted(rows["gram"].to_numpy(), rows["gram"].iloc[-1]))
-        if cut:
-            yield found(pd.concat([*held, rows.iloc[:cut]]))
-            held = []
-        held.append(rows.iloc[cut:])
+        for k in range(0, len(batch), PLACES):
+            rows = batch.slice(k, PLACES)
+            names = rows.column("name").to_numpy()
+            cut = int(np.searchsorted(names, names[-1]))
+            if held and (cut or held[-1].column("name")[-1].as_py() != names[0]):
+                yield found([*held, rows.slice(0, cut)])
+                held = []
+            elif cut:
+                yield found([rows.slice(0, cut)])
+            held.append(rows.slice(cut))
     if held:
-        yield found(pd.concat(held))
+        yield found(held)
 
 
 # ------------------------------------------------------------------- texts
-def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, which bounds what becomes Python objects at once."""
+def _few(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``TEXT_BYTES`` in a column or one row, which bounds what becomes Python objects at once."""
     for batch in batches:
-        for k in range(0, len(batch), rows):
-            yield batch.slice(k, rows)
+        for i, j, _, _ in blocks(batch.column(column), TEXT_BYTES):
+            yield batch.slice(i, j - i)
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in _few_rows(batches):
-        grams, keys, positions, lefts, rights = [], [], [], [], []
-        for key, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-            text = text.encode()
-            for place in places:
-                p = place["pos"]
-                grams.append(place["gram"])
-                keys.append(key)
-                positions.append(p)
-                lefts.append(text[max(0, p + GRAM - length) : p])
-                rights.append(text[p : p + length])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(grams, pa.int64()), pa.array(keys, pa.int64()), pa.array(positions, pa.int32()), pa.array(lefts, pa.binary()), pa.array(rights, pa.binary())],
-            names=["gram", "text_key", "pos", "left", "right"],
-        )
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Stretches of the data as binary values."""
+    sizes = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    inside = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[np.repeat(starts, sizes) + inside])])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every run of ``length`` bytes around an anchor, under a 128-bit name."""
+def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for key, pos, left, right in zip(*(batch.column(n).to_pylist() for n in ("text_key", "pos", "left", "right"))):
-            data = np.frombuffer(left + right, np.uint8)
-            one, two = (window_hash(prefix_hash(x), length).view(np.int64) for x in (data, data ^ 0x55))
-            start = (pos - len(left) + np.arange(len(one))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(one), pa.array(two), pa.array(np.full(len(one), key)), pa.array(start)], names=["one", "two", "text_key", "start"]
-            )
+        keys, places = batch.column("text_key"), batch.column("places")
+        begin = places.offsets.to_numpy()
+        gram, pos = (places.flatten().field(k) for k in range(2))
+        for i, j, data, offsets in blocks(batch.column("text"), TEXT_BYTES):
+            for k in range(begin[i] - begin[0], begin[j] - begin[0], PLACES):
+                part = slice(k, min(k + PLACES, begin[j] - begin[0]))
+                row = np.searchsorted(begin - begin[0], np.arange(part.start, part.stop), "right") - 1
+                at = pos[part].to_numpy()
+                start, end = offsets[row - i], offsets[row - i + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        gram[part],
+                        keys.take(pa.array(row)),
+                        pos[part],
+                        _strings(data, np.maximum(start, start + at + GRAM - length), start + at),
+                        _strings(data, start + at, np.minimum(start + at + length, end)),
+                    ],
+                    names=["gram", "text_key", "pos", "left", "right"],
+                )
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +303,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
-    for batch in _few_rows(batches):
+    for batch in _few(batches, "text"):
         *rest, texts, spans = batch.columns
         kept, removed, count = [], [], []
         for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
@@ -302,56 +328,81 @@ def _join_texts(texts: DataFrame, items: DataFrame, column: str, on: list[str],
     return texts.join(F.broadcast(items) if total <= BROADCAST_ITEMS else items, on, how)
 
 
+def _split(parts: DataFrame, length: int, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Surroundings in groups of at most ``limit`` that are still to be compared, and runs found on the way.
+
+    ``low`` and ``high`` say how far before its anchor a run may begin. All runs
+    of a group hold the ``low`` bytes before the anchor and ``length - high``
+    from it on; halving the range makes both longer, until they are whole runs.
+    """
+    runs = None
+    while True:
+        large = parts.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") > limit).select("name")
+        large = save_table(large, "frequent-anchors")
+        if large.isEmpty():
+            return parts, runs
+        frequent = parts.join(large, "name", "left_semi")
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        ranges = F.array(F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high")))
+        halves = frequent.withColumn("r", F.explode(ranges)).where("r.low <= r.high")
+        halves = halves.withColumn("low", F.col("r.low")).withColumn("high", F.col("r.high")).drop("r")
+        halves = halves.where((F.octet_length("left") >= F.col("low")) & (F.octet_length("right") >= length - F.col("high")))
+        before = F.expr("substring(left, octet_length(left) - low + 1, low)")
+        shared = F.concat(before, F.expr(f"substring(right, 1, {length} - high)"))
+        halves = save_table(halves.withColumn("shared", shared).withColumn("name", F.xxhash64("low", "high", "shared")), "split-anchors")
+        # Where nothing is left to choose, the string is a run itself, compared byte by byte.
+        whole = halves.where("low = high")
+        twice = save_table(whole.groupBy("low", "shared").agg(F.count("*").alias("n")).where("n > 1").select("low", "shared"), "repeated-runs")
+        start = F.col("pos") - F.col("low")
+        found = whole.join(twice, ["low", "shared"], "left_semi").select("text_key", start.alias("start"), (start + length).alias("end"))
+        runs = found if runs is None else runs.unionByName(found)
+        parts = parts.join(large, "name", "left_anti").unionByName(halves.where("low < high").drop("shared"))
+        parts = save_table(parts, "parts")
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, sort_limit: int = SORT_LIMIT) -> DataFrame:
     """The parts of each text covered by strings of ``length`` bytes that also start anywhere else.
 
-    ``docs`` has ``doc_id`` and ``text``. Returns ``text_key`` (``xxhash64`` of
-    the text) and ``spans``, the covered ranges as sorted, disjoint
-    ``(start, end)`` in bytes; the last end may lie beyond the text. Texts
-    without any are left out.
+    ``docs`` has ``doc_id`` and ``text``. Returns ``text_key`` (the MD5 of the
+    text) and ``spans``, the covered ranges as sorted, disjoint ``(start, end)``
+    in bytes; the last end may lie beyond the text. Texts without any are left
+    out. At most ``sort_limit`` surroundings are sorted together.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
     texts = docs.where(F.octet_length("text") >= length).select(
-        F.xxhash64("text").alias("text_key"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text"
+        F.unhex(F.md5("text")).alias("text_key"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text"
     )
     anchors = texts.select("text_key", "text").mapInArrow(
-        partial(_scan, length=length), "gram bigint, around bigint, text_key bigint, pos int"
+        partial(_scan, length=length), "gram bigint, around bigint, around_again bigint, text_key binary, pos int"
     )
-    again = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Written first: the join then reads two plain shuffles, so a very frequent anchor can be split over tasks.
+    again = save_table(anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-anchors")
     anchors = save_table(anchors.join(again, "gram", "left_semi"), "anchors")
-    kinds = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "pos")).alias("at"))
+    around = ["gram", "around", "around_again"]
+    kinds = anchors.groupBy(around).agg(F.count("*").alias("n"), F.min(F.struct("text_key", "pos")).alias("at"))
     kinds = save_table(kinds, "surroundings")
-    whole = anchors.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    whole = anchors.join(kinds.where("n > 1").select(around), around, "left_semi")
     spans = whole.select(
         "text_key", F.greatest(F.col("pos") - (length - GRAM), F.lit(0)).alias("start"), (F.col("pos") + length).alias("end")
     )
     # One place of each of an anchor's surroundings is enough to compare it with the others.
-    sizes = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    sizes = save_table(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "compared-anchors")
     places = kinds.join(sizes.select("gram"), "gram", "left_semi").groupBy("at.text_key").agg(
         F.collect_list(F.struct("gram", "at.pos")).alias("places")
     )
     owners = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     places = save_table(places.join(owners, "text_key"), "places")
     parts = _join_texts(texts, places, "places", ["text_key", "doc_id"], "inner").select("text_key", "text", "places")
-    parts = parts.mapInArrow(partial(_surroundings, length=length), "gram bigint, text_key bigint, pos int, left binary, right binary")
-    large = save_table(sizes.where(F.col("kinds") > sort_limit).select("gram"), "frequent-anchors")
-    span = "text_key bigint, start int, end int"
-    some_large = not large.isEmpty()
-    if some_large:
-        parts = save_table(parts.dropDuplicates(["gram", "text_key", "pos"]), "parts")
-        runs = parts.join(large, "gram", "left_semi").mapInArrow(
-            partial(_windows, length=length), "one bigint, two bigint, text_key bigint, start int"
-        )
-        runs = save_table(runs.distinct(), "runs")
-        twice = runs.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
-        runs = runs.join(twice, ["one", "two"], "left_semi")
-        spans = spans.union(runs.select("text_key", "start", (F.col("start") + length).alias("end")))
-        parts = parts.join(large, "gram", "left_anti")
-    few = parts.repartition("gram").sortWithinPartitions("gram")
-    spans = spans.union(few.mapInArrow(partial(_sorted_groups, length=length), span)).distinct()
+    parts = parts.mapInArrow(partial(_surroundings, length=length), "gram bigint, text_key binary, pos int, left binary, right binary")
+    parts = parts.select(F.col("gram").alias("name"), "text_key", "pos", "left", "right", F.lit(0).alias("low"), F.lit(length - GRAM).alias("high"))
+    if not sizes.where(F.col("kinds") > sort_limit).isEmpty():
+        parts, runs = _split(save_table(parts.dropDuplicates(["name", "text_key", "pos"]), "parts"), length, sort_limit)
+        spans = spans if runs is None else spans.union(runs)
+    few = parts.repartition("name").sortWithinPartitions("name", "text_key", "pos")
+    spans = spans.union(few.mapInArrow(partial(_sorted_groups, length=length), "text_key binary, start int, end int")).distinct()
     lists = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return lists.mapInArrow(_merge, "text_key bigint, spans array<struct<start: int, end: int>>")
+    return lists.mapInArrow(_merge, "text_key binary, spans array<struct<start: int, end: int>>")
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, sort_limit: int = SORT_LIMIT) -> DataFrame:
@@ -364,20 +415,20 @@ def cut_repeats(docs: DataFrame, length: int = 200, as_text: bool = False, sort_
     text. Other columns stay; columns of ``docs`` with the new names are replaced.
     """
     spans = save_table(repeated_spans(docs, length, sort_limit), "spans")
-    rest = [c for c in docs.columns if c not in ("text", "kept", "n_removed", "n_spans")]
-    keyed = docs.select(*rest, F.struct(F.xxhash64("text").alias("text_key"), "text").alias("text"))
-    spans = spans.select(F.col("text_key").alias("spans_of"), "spans")
+    names, columns, schema = carried(docs, ("text", "kept", "n_removed", "n_spans"))
+    keyed = docs.select(*columns, "text", F.unhex(F.md5("text")).alias("text_key"))
     total = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    joined = keyed.join(F.broadcast(spans) if total <= BROADCAST_ITEMS else spans, F.col("text.text_key") == F.col("spans_of"), "left")
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema]
-    return joined.select(*rest, "text.text", "spans").mapInArrow(
+    joined = keyed.join(F.broadcast(spans) if total <= BROADCAST_ITEMS else spans, "text_key", "left")
+    cut = joined.drop("text_key").mapInArrow(
         partial(_cut, as_text=as_text),
         ", ".join([*schema, f"kept {'string' if as_text else 'binary'}, n_removed bigint, n_spans bigint"]),
     )
+    return cut.toDF(*names, "kept", "n_removed", "n_spans")
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with strings of ``length`` bytes that occur more than once cut from ``text``; all rows and columns stay."""
-    rest = F.struct(*(c for c in docs.columns if c != "text"))
-    cut = cut_repeats(docs.select("doc_id", "text", rest.alias("rest")), length, as_text=True)
-    return cut.select(*(F.col("kept").alias("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
+    _, columns, _ = carried(docs, ("text",))
+    cut = cut_repeats(docs.select("doc_id", "text", F.struct(F.lit(0).alias("nothing"), *columns).alias("rest")), length, as_text=True)
+    kept = [F.col("kept") if c.lower() == "text" else F.col(f"rest.carried_{k}") for k, c in enumerate(docs.columns)]
+    return cut.select(kept).toDF(*docs.columns)

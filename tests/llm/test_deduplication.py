@@ -94,6 +94,12 @@ def test_passages_go_and_rows_stay(spark):
     assert texts[200] is None and len(texts[101]) < 80 and texts[203] == "One two"
 
 
+def test_columns_with_clashing_names_pass_through(spark):
+    docs = spark.createDataFrame([(1, "a" * 300, 2, 3, 4), (2, None, 5, 6, 7)], "doc_id long, text string, spans int, dotted int, text_key int").withColumnRenamed("dotted", "a.b")
+    left = drop_repeated_passages(docs)
+    assert left.columns == docs.columns and sorted(tuple(r) for r in left.collect()) == [(1, "", 2, 3, 4), (2, None, 5, 6, 7)]
+
+
 def test_suffixes_sort_like_bytes():
     rng = random.Random(2)
     parts = [bytes(rng.choices(b"ab", k=rng.randint(0, 12))) for _ in range(200)]
