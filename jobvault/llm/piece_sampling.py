@@ -34,8 +34,11 @@ LITERAL = 0x110000
 #: Words of more characters are cut where no piece of the vocabulary reaches over.
 LONGEST = 48
 
-#: Characters of text drawn at once.
-BLOCK_CHARS = 1 << 20
+#: Characters of text drawn at once; a worker holds about 250 bytes for each.
+BLOCK_CHARS = 1 << 18
+
+#: Rows turned into Python objects at once.
+ROWS = 1000
 
 
 class Pieces:
@@ -302,7 +305,7 @@ def _sample(docs: DataFrame, model_path: str, k: Column, seed: int, fill: bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model_path)
-        for batch in batches:
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, len(b), ROWS)):
             # Texts with as many samples are drawn together.
             batch = batch.take(pa.array(np.argsort(batch.column(3).to_numpy(), kind="stable")))
             ids, keys, texts, counts = (c.to_pylist() for c in batch.columns)
