@@ -39,10 +39,10 @@ GRAM = 64
 BLOCK = 1 << 18
 
 #: Most surroundings sorted together; an anchor with more is split by the bytes next to it.
-SORT_LIMIT = 20_000
+SORT_LIMIT = 10_000
 
 #: Places or bytes of text turned into Python objects at once.
-PLACES, TEXT_BYTES = 4096, 1 << 22
+PLACES, TEXT_BYTES = 2048, 1 << 21
 
 #: Most places or spans (16 bytes each) sent to every executor; beyond it the texts are joined by shuffle.
 BROADCAST_ITEMS = 1_000_000
@@ -386,18 +386,21 @@ def repeated_spans(docs: DataFrame, length: int = 200, sort_limit: int = SORT_LI
     spans = whole.select(
         "text_key", F.greatest(F.col("pos") - (length - GRAM), F.lit(0)).alias("start"), (F.col("pos") + length).alias("end")
     )
-    # One place of each of an anchor's surroundings is enough to compare it with the others.
     sizes = save_table(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "compared-anchors")
-    places = kinds.join(sizes.select("gram"), "gram", "left_semi").groupBy("at.text_key").agg(
-        F.collect_list(F.struct("gram", "at.pos")).alias("places")
-    )
-    owners = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    places = save_table(places.join(owners, "text_key"), "places")
-    parts = _join_texts(texts, places, "places", ["text_key", "doc_id"], "inner").select("text_key", "text", "places")
-    parts = parts.mapInArrow(partial(_surroundings, length=length), "gram bigint, text_key binary, pos int, left binary, right binary")
-    parts = parts.select(F.col("gram").alias("name"), "text_key", "pos", "left", "right", F.lit(0).alias("low"), F.lit(length - GRAM).alias("high"))
-    if not sizes.where(F.col("kinds") > sort_limit).isEmpty():
-        parts, runs = _split(save_table(parts.dropDuplicates(["name", "text_key", "pos"]), "parts"), length, sort_limit)
+    owners = save_table(texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "distinct-texts")
+
+    def surroundings(grams: DataFrame) -> DataFrame:
+        """One place of each of an anchor's surroundings, which is enough to compare it with the others."""
+        places = kinds.join(grams.select("gram"), "gram", "left_semi").groupBy("at.text_key").agg(F.collect_list(F.struct("gram", "at.pos")).alias("places"))
+        places = save_table(places.join(owners, "text_key"), "places")
+        parts = _join_texts(texts, places, "places", ["text_key", "doc_id"], "inner").select("text_key", "text", "places")
+        parts = parts.mapInArrow(partial(_surroundings, length=length), "gram bigint, text_key binary, pos int, left binary, right binary")
+        return parts.select(F.col("gram").alias("name"), "text_key", "pos", "left", "right", F.lit(0).alias("low"), F.lit(length - GRAM).alias("high"))
+
+    parts, frequent = surroundings(sizes.where(F.col("kinds") <= sort_limit)), sizes.where(F.col("kinds") > sort_limit)
+    if not frequent.isEmpty():
+        split, runs = _split(save_table(surroundings(frequent).dropDuplicates(["name", "text_key", "pos"]), "parts"), length, sort_limit)
+        parts = parts.unionByName(split)
         spans = spans if runs is None else spans.union(runs)
     few = parts.repartition("name").sortWithinPartitions("name", "text_key", "pos")
     spans = spans.union(few.mapInArrow(partial(_sorted_groups, length=length), "text_key binary, start int, end int")).distinct()
