@@ -9,24 +9,29 @@ folder, so the landed JSON is parsed once however many reports read it.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobvault.functions.rules import ROLE_RULES
 from jobvault.operators import ingest, landing_reports, reports, salary_model
 from jobvault.operators import settings as settings_ops
 from jobvault.operators.entities import DEFAULT_SOURCE, ENTITIES, LINKED, Entity
-from jobvault.operators.marts import Marts, salary_stats, vacancy_rows, vacancy_salary_values
+from jobvault.operators.marts import REPORT_CALLS, Marts, publish_functions, salary_stats, vacancy_rows, vacancy_salary_values
 from jobvault.plans import trends
 from jobvault.plans.history import History, calendar
-from jobvault.plans.warehouse import StageTable, Warehouse
-from jobvault.session import new_work_dir
+from jobvault.plans.daily import DailyLoad
+from jobvault.plans.warehouse import Warehouse
+from jobvault.session import new_work_dir, save_table, shared_dir
 from jobvault.sources import archive
 from jobvault.streaming import feeds
 from jobvault.sources.landing import landing_scan as _landing_scan
-from jobvault.sources.landing import read_result_pages
+from jobvault.sources.landing import quarantine, read_result_pages
 
 DEFAULT_ROLES = ["Data Engineer"]
 
@@ -73,7 +78,7 @@ def history(spark: SparkSession, folder: str) -> History:
 
 
 def published(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse with the vault after the last load day: written, checked for integrity, then published by its marker."""
+    """A warehouse with the vault after every load day, checked for integrity before its markers publish it."""
     h = history(spark, folder)
     with _lock:
         wh = h._cache.get("warehouse")
@@ -81,17 +86,14 @@ def published(spark: SparkSession, folder: str) -> Warehouse:
             t = Tables(spark, folder)
             init = _fresh_settings(t.table("load_settings"))
             wh = Warehouse(spark, new_work_dir(spark, "vault"), h.source)
-            last = t.pages.agg(F.max("load_day")).first()[0]
-            if last is not None:
-                wh.publish_backfill(h.vault, h.report, last, settings_ops.load_period(init)[1])
+            wh.publish_history(h, settings_ops.load_period(init)[1])
             h._cache["warehouse"] = wh
         return wh
 
 
 def vault(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The fourteen tables as readers of the warehouse see them."""
-    wh = published(spark, folder)
-    return wh.state() if wh.last_published() else history(spark, folder).vault
+    return published(spark, folder).state()
 
 
 def stage(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +290,8 @@ def _marts(spark: SparkSession, folder: str) -> Marts:
     h = history(spark, folder)
     m = h._cache.get("marts")
     if m is None:
-        m = Marts(spark, vault(spark, folder))
+        # Names of its own: one session may report on several folders.
+        m = Marts(spark, vault(spark, folder), prefix=f"jv_{uuid.uuid4().hex[:8]}_")
         h._cache["marts"] = m
     return m
 
@@ -301,6 +304,11 @@ def mart_by_region(spark: SparkSession, folder: str, types: list[str] | None = N
     return _marts(spark, folder).by_region(DEFAULT_ROLES if types is None else types)
 
 
+def mart_by_region_all_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """The region report with every role pooled."""
+    return _marts(spark, folder).by_region([role for role, _ in ROLE_RULES])
+
+
 def mart_by_employer(spark: SparkSession, folder: str, types: list[str] | None = None) -> DataFrame:
     return _marts(spark, folder).by_employer(DEFAULT_ROLES if types is None else types)
 
@@ -356,9 +364,7 @@ def _source(settings: DataFrame) -> str:
 def vault_replay_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The daily vault load run day by day over every load day from an empty vault.
 
-    Each day writes all fourteen tables, checks their integrity and publishes
-    atomically; the result is the per-day report read back from the warehouse.
-    It gives the same rows as :func:`vault_replay`, one job per day and table.
+    It gives the same rows as :func:`vault_replay`, with a few jobs per day.
     """
     t = Tables(spark, folder)
     init = _fresh_settings(t.table("load_settings"))
@@ -370,13 +376,12 @@ def vault_replay_daily(spark: SparkSession, folder: str) -> DataFrame:
 def vault_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and table: the state of the vault after each load day, replayed from empty.
 
-    The tables are computed from the whole history at once (see
-    :mod:`jobvault.plans.history`), written, checked and published together with
-    the settings; the day-by-day load in :func:`vault_replay_daily` yields the
-    same rows.
+    The changes of all days are computed at once (see
+    :mod:`jobvault.plans.changelog`), written and checked; then each day is
+    published by a marker of its own and stays readable. The day-by-day load in
+    :func:`vault_replay_daily` yields the same rows.
     """
-    wh = published(spark, folder)
-    return wh.report() if wh.last_published() else history(spark, folder).report
+    return published(spark, folder).report()
 
 
 def vault_restart_after_stop(spark: SparkSession, folder: str, published_days: int | None = None) -> DataFrame:
@@ -385,28 +390,92 @@ def vault_restart_after_stop(spark: SparkSession, folder: str, published_days: i
     The days up to the stop are published in one backfill; the next day is
     then written but not published, as if the job died before its marker; the
     restart redoes that day and loads every later day in order. The result is
-    the per-day report, which equals an uninterrupted replay.
+    the per-day report, which equals an uninterrupted replay. Without
+    ``published_days`` the stop is where the recorded runs say: before the first
+    day that they leave to resume.
     """
     t = Tables(spark, folder)
     init = _fresh_settings(t.table("load_settings"))
     wh = Warehouse(spark, new_work_dir(spark, "vault"), _source(init))
     staged = _staged_history(spark, folder, wh.root)
     days = _days(t.pages)
-    k = max(1, len(days) - 2) if published_days is None else published_days
-    stop = days[k - 1]
-    prefix = History(
-        staged.where(F.col("load_day") <= F.lit(stop)),
-        calendar(t.pages).where(F.col("load_day") <= F.lit(stop)),
-        source=wh.source,
-    )
-    _, settings_after = settings_ops.load_period(init)
-    wh.publish_backfill(prefix.vault, prefix.report, stop, settings_after)
-    if k < len(days):
-        nxt = days[k]
-        wh.write_day(nxt, staged.where(F.col("load_day") == F.lit(nxt)), wh.settings(init))
+    if published_days is None:
+        open_days = settings_ops.runs_to_resume(t.table("load_runs"), t.pages).count()  # one row per day
+        published_days = len(days) - open_days
+    if published_days:
+        upto = F.lit(days[published_days - 1])
+        prefix = History(staged.where(F.col("load_day") <= upto), calendar(t.pages).where(F.col("load_day") <= upto), source=wh.source)
+        wh.publish_history(prefix, settings_ops.load_period(init)[1])
+    if published_days < len(days):
+        following = days[published_days]
+        wh.write_day(following, staged.where(F.col("load_day") == F.lit(following)))
     return wh.replay(staged, days, init)
 
 
+def vacancy_snapshot_as_of(spark: SparkSession, folder: str, as_of_day: dt.date | None = None) -> DataFrame:
+    """Every row of the fourteen vault tables as published after a day; by default seven days before the last load day."""
+    wh = published(spark, folder)
+    last = wh.last_published()
+    day = as_of_day or (last - dt.timedelta(days=7) if last else dt.date.min)
+    return wh.snapshot(day)
+
+
+def daily_warehouse_run(spark: SparkSession, folder: str, root: str | None = None, until: dt.date | None = None) -> DataFrame:
+    """The whole daily job for every load day that ``root`` does not hold yet; one row per day run so far.
+
+    By default ``root`` is a lasting place in the shared folder that belongs to
+    the landed pages, so another session goes on where this one stopped.
+    """
+    t = Tables(spark, folder)
+    landed = hashlib.sha256(repr((folder, _landed(spark, t.path("result_pages")))).encode()).hexdigest()[:16]
+    load = DailyLoad(spark, root or os.path.join(shared_dir(spark), f"daily-warehouse-{landed}"), t.table("load_settings"))
+    return load.run(t.pages, _days(t.pages), until)
+
+
+def late_page_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """What the vault gains by the pages that landed after 09:00 UTC of their load day, per table.
+
+    The vault is first published without them. The correction then brings in
+    the rows that only they hold.
+    """
+    pages = Tables(spark, folder).pages
+    late = F.col("fetched_at") > F.to_timestamp(F.col("load_day")) + F.expr("INTERVAL 9 HOURS")
+    first = ingest.first_load_day(pages)
+    noted = save_table(pages.where(late).select("page_uid", "load_day", "fetched_at").distinct(), "late-pages")
+    in_time = save_table(ingest.stage_all_days(pages.join(noted.select("page_uid"), "page_uid", "left_anti"), first_day=first), "stage-in-time")
+    whole = stage(spark, folder)
+    wh = Warehouse(spark, new_work_dir(spark, "corrected-vault"))
+    wh.publish_history(History(in_time, calendar(pages)))
+    before = wh.snapshot()
+    wh.correct(whole, save_table(whole.exceptAll(in_time.select(whole.columns)), "late-rows"))
+    return reports.snapshot_difference(before, wh.snapshot())
+
+
+def two_source_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Both job boards in one vault: rows, updated and deleted rows per record source and table.
+
+    Each source has its own calendar, look-back, rejections and surrogate keys,
+    and its own markers in the shared warehouse.
+    """
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "two-source-vault")
+    counts = []
+    for source, name in ((DEFAULT_SOURCE, "result_pages"), ("partner", "partner_pages")):
+        pages = read_result_pages(spark, t.path(name))
+        save_table(quarantine(pages), f"quarantine-{source}")
+        rows = stage(spark, folder) if source == DEFAULT_SOURCE else ingest.stage_all_days(pages)
+        wh = Warehouse(spark, root, source)
+        wh.publish_history(History(rows, calendar(pages), source=source))
+        counts.append(reports.stored_counts(wh.snapshot()).select(F.lit(source).alias("record_source"), "*"))
+    return counts[0].unionByName(counts[1])
+
+
+def report_sql_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven report calls that users make from SQL, over the published vault."""
+    publish_functions(spark, vault(spark, folder), new_work_dir(spark, "report-tables"))
+    return spark.sql(REPORT_CALLS)
+
+
 def runs_to_resume(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return settings_ops.runs_to_resume(t.table("load_runs"), t.pages)
@@ -416,20 +485,17 @@ def load_period(spark: SparkSession, folder: str) -> DataFrame:
     return settings_ops.period_days(Tables(spark, folder).table("load_settings"))
 
 
-def daily_stage_load(spark: SparkSession, folder: str, load_day=None) -> DataFrame:
+def daily_stage_load(spark: SparkSession, folder: str, load_day: dt.date | None = None) -> DataFrame:
     """The daily ingest of one load day (default: the latest) with the current settings.
 
     The stage table is replaced, and a first load publishes its ``is_init``
     setting in the same step, so a failed run changes neither.
     """
     t = Tables(spark, folder)
-    pages = t.pages
-    day = load_day or pages.agg(F.max("load_day")).first()[0]
-    period, after = settings_ops.load_period(t.table("load_settings"))
-    batch = ingest.day_stage(pages, day, period)
-    stage_table = StageTable(spark, new_work_dir(spark, "stage"))
-    stage_table.replace(day, batch, after)
-    return stage_table.read()
+    day = load_day or t.pages.agg(F.max("load_day")).first()[0]
+    load = DailyLoad(spark, new_work_dir(spark, "daily-stage"), t.table("load_settings"))
+    load.stage_day(t.pages, day)
+    return load.stage.read()
 
 
 def archive_pages_by_day(spark: SparkSession, folder: str) -> DataFrame:

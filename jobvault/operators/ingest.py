@@ -122,23 +122,23 @@ def lookback_filter(flat: DataFrame, first_day: Column) -> DataFrame:
     return flat.select("page_uid", "item_pos", inside_window(F.col("published_at"), F.col("load_day"), days).alias("inside"))
 
 
-def candidate_rows(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
+def candidate_rows(pages: DataFrame, cap: int = PAGE_CAP, first_day: Column | None = None) -> DataFrame:
     """Flattened rows (copies included) with ``matched`` and ``inside`` flags."""
     flat = _flat_rows(pages, cap)
-    days = lookback_days(F.col("load_day"), first_load_day(pages))
+    days = lookback_days(F.col("load_day"), first_load_day(pages) if first_day is None else first_day)
     return flat.withColumn("matched", rules.search_match(F.col("vacancy_name"))).withColumn(
         "inside", inside_window(F.col("published_at"), F.col("load_day"), days)
     )
 
 
-def stage_all_days(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
-    """The de-duplicated stage batch of every load day.
+def stage_all_days(pages: DataFrame, cap: int = PAGE_CAP, first_day: Column | None = None) -> DataFrame:
+    """The de-duplicated stage batch of every load day; ``first_day`` is the schedule's first one, if not that of ``pages``.
 
     Rows equal in load_day and all sixteen columns collapse; two versions of one
     id on one day both stay. Rows whose id is missing or not numeric are
     dropped here and reported by :func:`stage_quarantine`.
     """
-    rows = candidate_rows(pages, cap).where(F.col("matched") & F.col("inside") & F.col("id").isNotNull())
+    rows = candidate_rows(pages, cap, first_day).where(F.col("matched") & F.col("inside") & F.col("id").isNotNull())
     return rows.select("load_day", *STAGE_COLUMNS).distinct()
 
 
@@ -168,6 +168,14 @@ def day_stage(pages: DataFrame, load_day, period_days: int | Column, cap: int =
     return rows.select(*STAGE_COLUMNS).distinct()
 
 
+def day_quarantine(pages: DataFrame, period_days: int, cap: int = PAGE_CAP) -> DataFrame:
+    """Selected items of one load day's pages whose id is missing or not numeric."""
+    rows = _flat_rows(pages, cap).where(
+        F.col("id").isNull() & rules.search_match(F.col("vacancy_name")) & inside_window(F.col("published_at"), F.col("load_day"), F.lit(period_days))
+    )
+    return rows.select("page_uid", "item_pos", F.lit("id_not_numeric").alias("reason")).distinct()
+
+
 def item_duplicates(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """Per load day: selected item rows, stage rows, rows removed, ids with several versions."""
     selected = (

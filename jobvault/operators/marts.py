@@ -275,6 +275,38 @@ class Marts:
         return self._by("employer", types)
 
 
+def publish_functions(spark: SparkSession, vault: dict[str, DataFrame], folder: str) -> None:
+    """Create ``mart.get_vacancies()``, ``mart.get_vacancies_by_region(roles)`` and ``mart.get_vacancies_by_employer(roles)``.
+
+    They are functions of the catalog, not of a session, and read tables written
+    to ``folder``. Publishing another vault points the same names at its tables.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS mart LOCATION '{folder}/mart'")
+    names = {"role": "get_vacancies", "region": "get_vacancies_by_region", "employer": "get_vacancies_by_employer"}
+    for group, name in names.items():
+        for table, rows in zip((f"{group}_base", f"{group}_base_x"), weighted_bases(vault, group)):
+            rows.write.parquet(f"{folder}/{table}")
+            spark.sql(f"CREATE OR REPLACE VIEW mart.{table} AS SELECT * FROM parquet.`{folder}/{table}`")
+        chosen = "type IS NOT NULL" if group == "role" else "coalesce(array_contains(roles, type), false)"
+        body = mart_sql(f"mart.{group}_base", f"mart.{group}_base_x", GROUPS[group], chosen)
+        arguments = "" if group == "role" else "roles ARRAY<STRING>"
+        spark.sql(f"CREATE OR REPLACE FUNCTION mart.{name}({arguments}) RETURNS TABLE ({_return_ddl(GROUPS[group])}) RETURN {body}")
+
+
+def _report_calls() -> str:
+    """All roles at once, then each role by region and by employer, in one result."""
+    rest = ", ".join(mart_columns("group_name")[2:])
+    calls = [f"SELECT 'get_vacancies' AS report, CAST(NULL AS STRING) AS role, id, vacancy_type AS group_name, {rest} FROM mart.get_vacancies()"]
+    for group in ("region", "employer"):
+        for role, _ in rules.ROLE_RULES:
+            name = f"get_vacancies_by_{group}"
+            calls.append(f"SELECT '{name}', '{role}', id, {GROUPS[group]}, {rest} FROM mart.{name}(array('{role}'))")
+    return "\nUNION ALL\n".join(calls)
+
+
+REPORT_CALLS = _report_calls()
+
+
 def salary_stats(vault: dict[str, DataFrame], by: str) -> DataFrame:
     """Long-form figures behind the buckets, per (type, grade) or (type, experience_name).
 

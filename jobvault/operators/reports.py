@@ -360,3 +360,28 @@ def integrity_check(vault: dict[str, DataFrame]) -> DataFrame:
 def stage_typed(stage: DataFrame) -> DataFrame:
     """Stage rows with role and grade, as the satellites store them."""
     return with_derived(stage)
+
+
+def stored_counts(rows: DataFrame) -> DataFrame:
+    """Per table of a vault snapshot: rows, rows ever updated or closed, and vacancies stamped deleted."""
+    return rows.groupBy("table_name").agg(
+        F.count("*").alias("row_count"), F.count("changed_at").alias("updated_count"), F.count("deleted_at").alias("deleted_count")
+    )
+
+
+def snapshot_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per table, how the rows of two vault snapshots differ by key."""
+    key = ["table_name", "external_id", "linked_external_id"]
+    values = F.struct(*(c for c in before.columns if c not in key))
+    both = before.select(*key, values.alias("old"), F.lit(None).cast(before.select(values).schema[0].dataType).alias("new"), F.lit(1).alias("was"), F.lit(0).alias("is"))
+    both = both.unionByName(after.select(*key, F.lit(None).cast(both.schema["old"].dataType).alias("old"), values.alias("new"), F.lit(0).alias("was"), F.lit(1).alias("is")))
+    pairs = both.groupBy(*key).agg(F.max("was").alias("was"), F.max("is").alias("is"), F.first("old", True).alias("old"), F.first("new", True).alias("new"))
+    counted = pairs.groupBy("table_name").agg(
+        F.sum("was").cast("long").alias("rows_before"),
+        F.sum("is").cast("long").alias("rows_after"),
+        F.count_if(F.col("was") < F.col("is")).alias("added"),
+        F.count_if(F.col("was") > F.col("is")).alias("removed"),
+        F.count_if((F.col("was") == F.col("is")) & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+    )
+    tables = [t for e in ENTITIES for t in (e.hub, e.sat)] + [e.link for e in LINKED]
+    return before.sparkSession.createDataFrame([(t,) for t in tables], "table_name string").join(counted, "table_name", "left").na.fill(0)

@@ -94,6 +94,12 @@ class History:
     materialize: bool = True
     _cache: dict = field(default_factory=dict)
 
+    def part(self, rows: DataFrame) -> History:
+        """The history of some of the derived stage rows (see ``s``), with the days and rejections of the whole one."""
+        h = History(rows, self.days, self.source, self.materialize)
+        h.__dict__ |= {"s": self._keep(rows), "cal": self.cal, "_rejection": self._rejection}
+        return h
+
     # ------------------------------------------------------------------ inputs
     @cached_property
     def s(self) -> DataFrame:

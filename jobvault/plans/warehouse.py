@@ -1,18 +1,19 @@
-"""A vault on plain Parquet, loaded one day at a time and published atomically.
+"""The vault on plain Parquet: a log of changes, published day by day.
 
-Parquet has no MERGE, no UPDATE and no transactions, so every applied day
-writes the complete next state of all fourteen tables into a folder of its
-own and only then writes a small marker file for the day. The marker is the
-commit: readers and restarts only ever look at days that have one, so a day
-stopped halfway leaves no visible change and is simply redone, overwriting
-its unfinished folder. A rejected day gets a marker that points at the
-previous state.
+Parquet has no MERGE, no UPDATE and no transactions. A load day therefore writes
+only its changes (:mod:`jobvault.plans.changelog`) into a folder of its own, and
+then a small marker file. The marker is the commit: readers and restarts only
+look at days that have one, so a day stopped halfway leaves no visible change and
+is simply redone. A rejected day gets a marker without changes. Every published
+day stays readable, whether it was loaded alone or in a backfill.
 
-Layout under ``root``::
+Layout under ``root``, for each record source::
 
-    state/<day>/<table>/      the fourteen tables (and settings) after <day>
-    report/<day>/             the day's row counts per table
-    published/<day>.json      the marker; its presence publishes <day>
+    changes/<source>/version=<n>/part=<name>/   what the days changed
+    bases/<source>/<name>/                      the last change of every key up to some day, so that readers need not start at the first
+    report/<source>/<name>/                     row counts per day and table
+    published/<source>/<n>/<day>.json           the markers; their presence publishes the days
+    version-<source>.json                       the version in force, which a correction of published days moves at once
 
 All file access goes through Hadoop's FileSystem API, so ``root`` can be any
 shared file system the cluster can reach.
@@ -23,18 +24,23 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobvault.functions import rules
 from jobvault.operators import settings as settings_ops
-from jobvault.operators.entities import DEFAULT_SOURCE, TABLES, empty_vault, with_derived
-from jobvault.operators.reports import integrity_check
-from jobvault.operators.vault import day_conflicts, day_report, load_day
+from jobvault.operators.entities import DEFAULT_SOURCE, TABLES, with_derived
+from jobvault.operators.vault import day_conflicts
+from jobvault.plans import changelog
+from jobvault.plans.history import History
 from jobvault.schemas import STAGE_COLUMNS
 
+#: Parts of the log after which a daily load writes a new base.
+BASE_EVERY = 20
+
+REPORT_SCHEMA = "load_day date, table_name string, row_count bigint, updated_count bigint, deleted_count bigint, rejected boolean"
+
 
 class _FS:
     """Minimal Hadoop FileSystem access for the marker files."""
@@ -83,7 +89,7 @@ class _FS:
 
 
 class Warehouse:
-    """The published vault under ``root`` and the daily load that advances it."""
+    """The published vault of one record source under ``root`` and the loads that advance it."""
 
     def __init__(self, spark: SparkSession, root: str, source: str = DEFAULT_SOURCE):
         self.spark = spark
@@ -92,171 +98,214 @@ class Warehouse:
         self.fs = _FS(spark, root)
 
     # ------------------------------------------------------------------ reading
-    def _p(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
+    def _p(self, kind: str, *parts: str) -> str:
+        return os.path.join(self.root, kind, self.source, *parts)
+
+    @property
+    def _pointer(self) -> str:
+        return os.path.join(self.root, f"version-{self.source}.json")
+
+    def version(self) -> int:
+        return json.loads(self.fs.read_text(self._pointer))["version"] if self.fs.exists(self._pointer) else 0
 
     def published_days(self) -> list[dt.date]:
         """Days with a marker, oldest first (one small file per day)."""
-        names = [n for n in self.fs.list_names(self._p("published")) if n.endswith(".json")]
+        names = [n for n in self.fs.list_names(self._p("published", str(self.version()))) if n.endswith(".json")]
         return [dt.date.fromisoformat(n[: -len(".json")]) for n in names]
 
     def marker(self, day: dt.date) -> dict:
-        return json.loads(self.fs.read_text(self._p("published", f"{day.isoformat()}.json")))
+        """What was published with a day: part of the log, its last day, base, report, settings and the last applied day."""
+        return json.loads(self.fs.read_text(self._p("published", str(self.version()), f"{day.isoformat()}.json")))
 
     def last_published(self) -> dt.date | None:
         days = self.published_days()
         return days[-1] if days else None
 
+    def _markers(self, day: dt.date | None = None) -> list[dict]:
+        return [self.marker(d) for d in self.published_days() if day is None or d <= day]
+
+    def _latest(self, markers: list[dict]) -> DataFrame:
+        """The last change of every key up to the last of these days."""
+        based = [k for k, m in enumerate(markers) if m["base"]]
+        start = based[-1] if based else -1
+        last: dict[tuple[int, str], dict] = {}
+        for m in markers[start + 1 :]:
+            for version, part in m["parts"]:
+                last[version, part] = m
+        schema = f"{changelog.CHANGE_SCHEMA}, version int"
+        found = []
+        if based:
+            rows = self.spark.read.schema(changelog.CHANGE_SCHEMA).parquet(self._p("bases", markers[start]["base"]))
+            if not last:
+                return rows
+            found.append(rows.withColumn("version", F.lit(markers[start]["parts"][-1][0] if markers[start]["parts"] else 0)))
+        if last:
+            paths = [self._p("changes", f"version={version}", f"part={part}") for version, part in last]
+            log = self.spark.read.schema(f"{schema}, part string").option("basePath", self._p("changes")).parquet(*paths)
+            # A backfill's part also holds the days after this one, and a base the days before its own.
+            log = log.where(F.col("load_day") <= F.lit(dt.date.fromisoformat(markers[-1]["load_day"])))
+            if based:
+                log = log.where(F.col("load_day") > F.lit(dt.date.fromisoformat(markers[start]["load_day"])))
+            for (_, part), m in last.items():
+                if m["load_day"] < m["until"]:
+                    log = log.where((F.col("part") != part) | (F.col("load_day") <= F.lit(dt.date.fromisoformat(m["load_day"]))))
+            found.append(log.drop("part"))
+        if not found:
+            return self.spark.createDataFrame([], changelog.CHANGE_SCHEMA)
+        return changelog.latest(reduce(DataFrame.unionByName, found))
+
+    def snapshot(self, day: dt.date | None = None) -> DataFrame:
+        """Every row of all tables as published after ``day`` (default: the latest); none before the first day."""
+        markers = self._markers(day)
+        applied = dt.date.fromisoformat(markers[-1]["applied"]) if markers and markers[-1]["applied"] else None
+        return changelog.snapshot(self._latest(markers), F.lit(applied).cast("date"))
+
     def state(self, day: dt.date | None = None) -> dict[str, DataFrame]:
         """The fourteen tables as published after ``day`` (default: the latest day)."""
-        day = day or self.last_published()
-        if day is None:
-            return empty_vault(self.spark)
-        where = self.marker(day)["state"]
-        if where is None:
-            return empty_vault(self.spark)
-        base = self._p("state", where)
-        empty = empty_vault(self.spark)
-        return {t: self.spark.read.schema(empty[t].schema).parquet(os.path.join(base, t)) for t in TABLES}
+        return changelog.vault_tables(self.snapshot(day), self.source)
 
     def settings(self, initial: DataFrame, day: dt.date | None = None) -> DataFrame:
         """Loader settings as published with ``day``; ``initial`` before the first day."""
-        day = day or self.last_published()
-        if day is None:
-            return initial
-        where = self.marker(day)["state"]
-        if where is None:
-            return initial
-        return self.spark.read.parquet(self._p("state", where, "settings"))
+        stored = [m["settings"] for m in self._markers(day) if m["settings"]]
+        return self.spark.read.parquet(self._p("settings", stored[-1])) if stored else initial
 
     def report(self) -> DataFrame:
-        """Report rows of every published day."""
-        days = self.published_days()
-        if not days:
-            return self.spark.createDataFrame(
-                [], "load_day date, table_name string, row_count bigint, updated_count bigint, deleted_count bigint, rejected boolean"
-            )
-        markers = {d: self.marker(d) for d in days}
-        whole = [d for d in days if markers[d].get("whole_history")]
-        # A report over the whole history replaces those of the days before it.
-        paths = [self._report_path(d, markers[d]) for d in days if not whole or d >= whole[-1]]
-        return self.spark.read.parquet(*paths)
-
-    def _report_path(self, day: dt.date, marker: dict) -> str:
-        return self._p("report", marker.get("report", day.isoformat()))
+        """Row counts of every published day and table."""
+        markers = self._markers()
+        known = sorted({m["report"] for m in markers if m["report"]})
+        parts = []
+        if known:
+            stored = self.spark.read.schema(f"{REPORT_SCHEMA}, part string").option("basePath", self._p("report")).parquet(*(self._p("report", f"part={r}") for r in known))
+            days = self.spark.createDataFrame([(dt.date.fromisoformat(m["load_day"]), m["report"]) for m in markers if m["report"]], "load_day date, part string")
+            parts.append(stored.join(F.broadcast(days), ["load_day", "part"]).drop("part"))  # one row per published day
+        for m in markers:
+            if not m["report"]:  # corrected since: counted from the log
+                day = dt.date.fromisoformat(m["load_day"])
+                parts.append(self._counts(self.snapshot(day), day, m["rejected"]))
+        columns = [c.split()[0] for c in REPORT_SCHEMA.split(", ")]
+        return reduce(DataFrame.unionByName, parts).select(columns) if parts else self.spark.createDataFrame([], REPORT_SCHEMA)
+
+    def _counts(self, rows: DataFrame, day: dt.date, rejected: bool) -> DataFrame:
+        counts = changelog.day_counts(rows, F.lit(day)).select(F.lit(day).alias("load_day"), "*", F.lit(rejected).alias("rejected"))
+        return counts.withColumns({"updated_count": F.lit(0).cast("long"), "deleted_count": F.lit(0).cast("long")}) if rejected else counts
 
     # ------------------------------------------------------------------ writing
-    def write_day(self, day: dt.date, batch: DataFrame, settings: DataFrame) -> dict:
-        """Compute and write the state after ``day`` without publishing it.
+    def _write_changes(self, changes: DataFrame, version: int, part: str) -> None:
+        changes.write.mode("overwrite").parquet(self._p("changes", f"version={version}", f"part={part}"))
 
-        Returns what :meth:`publish` needs. A batch that gives one satellite key
-        two versions is rejected: nothing is written and the previous state stays.
+    def _check(self, rows: DataFrame, what: str) -> None:
+        bad = changelog.violations(rows).limit(5).collect()
+        if bad:
+            raise RuntimeError(f"integrity check failed for {what}: {bad}")
+
+    def write_day(self, day: dt.date, batch: DataFrame, settings: DataFrame | None = None) -> dict:
+        """Write the changes of ``day`` without publishing them; returns its marker for :meth:`publish`.
+
+        A batch that gives one satellite key two versions is rejected: nothing
+        is written and the previous state stays.
         """
-        prev_day = self.last_published()
-        if prev_day is not None and day <= prev_day:
-            raise ValueError(f"{day} is already published (last published {prev_day})")
-        prev_marker = self.marker(prev_day) if prev_day else {"state": None}
-        prev = self.state(prev_day)
-        ts = rules.day_ts(F.lit(day))
+        markers = self._markers()
+        if markers and day.isoformat() <= markers[-1]["load_day"]:
+            raise ValueError(f"{day} is already published (last published {markers[-1]['load_day']})")
+        version, name = self.version(), f"{day.isoformat()}-{os.urandom(4).hex()}"
+        applied = markers[-1]["applied"] if markers else None
+        marker = {"load_day": day.isoformat(), "until": day.isoformat(), "rejected": False, "applied": applied, "parts": [], "base": None, "report": name, "settings": None}
+        before = self._latest(markers)
         b = with_derived(batch.select(*STAGE_COLUMNS))
-        if not day_conflicts(b, prev["hub_salary"]).isEmpty():
-            rep = self.spark.createDataFrame(self._rows_of_previous(prev_day), "table_name string, row_count bigint, updated_count bigint, deleted_count bigint")
-            return {"day": day, "state": prev_marker["state"], "rejected": True, "report": rep}
-        nxt = load_day(prev, batch.select(*STAGE_COLUMNS), ts, self.source)
-        out = self._p("state", day.isoformat())
-        writes = {t: nxt[t] for t in TABLES}
-        writes["settings"] = settings
-        # The fourteen writes are independent jobs; submitting them together lets
-        # the scheduler run them side by side instead of one after another.
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            done = [pool.submit(df.write.mode("overwrite").parquet, os.path.join(out, t)) for t, df in writes.items()]
-            for f in done:
-                f.result()
-        written = {t: self.spark.read.parquet(os.path.join(out, t)) for t in TABLES}
-        bad = integrity_check(written).where(
-            (F.col("duplicate_keys") > 0) | (F.col("orphan_refs") > 0) | (F.col("null_required") > 0)
-        )
-        if not bad.isEmpty():
-            raise RuntimeError(f"integrity check failed for {day}: {bad.collect()}")
-        return {"day": day, "state": day.isoformat(), "rejected": False, "report": day_report(written, ts)}
-
-    def _rows_of_previous(self, prev_day: dt.date | None) -> list[tuple]:
-        if prev_day is None:
-            return [(t, 0, 0, 0) for t in TABLES]
-        prev = self.spark.read.parquet(self._report_path(prev_day, self.marker(prev_day))).where(F.col("load_day") == F.lit(prev_day))
-        counts = {r["table_name"]: r["row_count"] for r in prev.select("table_name", "row_count").collect()}
-        return [(t, counts.get(t, 0), 0, 0) for t in TABLES]
-
-    def publish(self, written: dict) -> None:
-        """Write the day's report, then its marker: the marker makes the day visible."""
-        day = written["day"]
-        rep = written["report"].select(
-            F.lit(day).cast("date").alias("load_day"),
-            "table_name",
-            "row_count",
-            "updated_count",
-            "deleted_count",
-            F.lit(written["rejected"]).alias("rejected"),
-        )
-        rep.write.mode("overwrite").parquet(self._p("report", day.isoformat()))
-        marker = {"load_day": day.isoformat(), "state": written["state"], "rejected": written["rejected"]}
-        self.fs.write_text(self._p("published", f"{day.isoformat()}.json"), json.dumps(marker))
-
-    def publish_backfill(self, vault: dict[str, DataFrame], report: DataFrame, day: dt.date, settings: DataFrame) -> None:
-        """Publish the state after ``day`` computed for all earlier days at once.
-
-        ``vault`` and ``report`` come from :class:`jobvault.plans.history.History`
-        over the days up to ``day``: the state after a day equals the final state
-        of a replay of the days up to it. One marker publishes the whole range,
-        and daily loads continue from the next day.
+        if day_conflicts(b, before.where("table_name = 'hub_salary'")).isEmpty():
+            last = F.lit(dt.date.fromisoformat(applied) if applied else None).cast("date")
+            self._write_changes(changelog.day_changes(before, b, F.lit(day), last), version, name)
+            marker |= {"parts": [[version, name]], "applied": day.isoformat()}
+            since = next((k for k, m in enumerate(reversed(markers)) if m["base"]), len(markers))
+            if since + 1 >= BASE_EVERY:
+                self._latest([*markers, marker]).write.parquet(self._p("bases", name))
+                marker["base"] = name
+        else:
+            marker["rejected"] = True
+        now = changelog.snapshot(self._latest([*markers, marker]), F.lit(dt.date.fromisoformat(marker["applied"]) if marker["applied"] else None).cast("date"))
+        if not marker["rejected"]:
+            self._check(now, str(day))
+        self._counts(now, day, marker["rejected"]).write.parquet(self._p("report", f"part={name}"))
+        if settings is not None:
+            settings.write.parquet(self._p("settings", name))
+            marker["settings"] = name
+        return marker
+
+    def publish(self, marker: dict, version: int | None = None) -> None:
+        """Write the day's marker, which makes it visible."""
+        version = self.version() if version is None else version
+        self.fs.write_text(self._p("published", str(version), f"{marker['load_day']}.json"), json.dumps(marker))
+
+    def apply_day(self, day: dt.date, batch: DataFrame, settings: DataFrame | None = None) -> dict:
+        marker = self.write_day(day, batch, settings)
+        self.publish(marker)
+        return marker
+
+    def publish_history(self, h: History, settings: DataFrame | None = None) -> None:
+        """Publish every day of ``h``, computed in one pass, as if each had been loaded alone.
+
+        An empty warehouse gets a marker for each day in turn, so a stop in between
+        leaves the days up to it. Published days are replaced at once by a new
+        version of them all.
         """
-        if self.last_published() is not None:
-            raise ValueError("a backfill starts an empty warehouse")
-        self._publish_history(vault, report, day, settings, day.isoformat())
-
-    def publish_correction(self, vault: dict[str, DataFrame], report: DataFrame, day: dt.date, settings: DataFrame) -> None:
-        """Replace the state of the latest day by one that also holds pages which landed late.
-
-        ``vault`` and ``report`` cover all days up to ``day``, as in a backfill.
-        The new state has a folder of its own, and the day's marker switches to
-        it at once. Earlier days stay readable as they were published; the
-        corrected report replaces theirs.
+        old = self.last_published()
+        version, name = self.version() + (old is not None), f"history-{os.urandom(4).hex()}"
+        self._write_changes(changelog.history_changes(h), version, name)
+        days = [(r["load_day"], r["rejected"]) for r in h.cal.select("load_day", "rejected").orderBy("load_day").collect()]  # one row per day
+        h.report.write.parquet(self._p("report", f"part={name}"))
+        if settings is not None:
+            settings.write.parquet(self._p("settings", name))
+        self._publish_days(days, version, [[version, name]], name, name if settings is not None else None)
+
+    def _publish_days(self, days: list[tuple[dt.date, bool]], version: int, parts: list, report: str | None, settings: str | None) -> None:
+        """Write a base for the last day, check it, then write the markers and put the version in force."""
+        markers, applied = [], None
+        for day, rejected in days:
+            applied = applied if rejected else day.isoformat()
+            markers.append({"load_day": day.isoformat(), "until": days[-1][0].isoformat(), "rejected": rejected, "applied": applied, "parts": parts, "base": None, "report": report, "settings": settings})
+        if not markers:
+            return
+        base = f"base-{os.urandom(4).hex()}"
+        self._latest(markers).write.parquet(self._p("bases", base))
+        markers[-1]["base"] = base
+        self._check(changelog.snapshot(self._latest(markers), F.lit(applied).cast("date")), f"the days up to {days[-1][0]}")
+        for m in markers:
+            self.publish(m, version)
+        if version != self.version():
+            self.fs.write_text(self._pointer, json.dumps({"version": version}))
+
+    def correct(self, stage: DataFrame, late: DataFrame) -> bool:
+        """Bring ``late`` stage rows of published days into the vault; False if they change nothing.
+
+        ``stage`` holds the rows of all published days, the late ones included.
+        Only keys of late rows are computed anew, and keys seen next to a day
+        that is now rejected, or no longer. Their log is replaced in a new version;
+        the rest of it is shared with the version before.
         """
-        if day != self.last_published():
-            raise ValueError("only the latest published day can be corrected")
-        self._publish_history(vault, report, day, settings, f"{day.isoformat()}-{os.urandom(4).hex()}")
-
-    def _publish_history(self, vault: dict[str, DataFrame], report: DataFrame, day: dt.date, settings: DataFrame, name: str) -> None:
-        out = self._p("state", name)
-        writes = {t: vault[t] for t in TABLES}
-        writes["settings"] = settings
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            done = [pool.submit(df.write.mode("overwrite").parquet, os.path.join(out, t)) for t, df in writes.items()]
-            for f in done:
-                f.result()
-        written = {t: self.spark.read.parquet(os.path.join(out, t)) for t in TABLES}
-        bad = integrity_check(written).where(
-            (F.col("duplicate_keys") > 0) | (F.col("orphan_refs") > 0) | (F.col("null_required") > 0)
-        )
-        if not bad.isEmpty():
-            raise RuntimeError(f"integrity check failed for the history up to {day}")
-        report.write.mode("overwrite").parquet(self._p("report", name))
-        marker = {"load_day": day.isoformat(), "state": name, "rejected": False, "report": name, "whole_history": True}
-        self.fs.write_text(self._p("published", f"{day.isoformat()}.json"), json.dumps(marker))
-
-    def apply_day(self, day: dt.date, batch: DataFrame, settings: DataFrame) -> dict:
-        written = self.write_day(day, batch, settings)
-        self.publish(written)
-        return written
+        markers = self._markers()
+        if not markers or late.isEmpty():
+            return False
+        days = [dt.date.fromisoformat(m["load_day"]) for m in markers]
+        calendar = self.spark.createDataFrame([(d,) for d in days], "load_day date")
+        whole = History(stage, calendar, source=self.source)
+        rejected = {r["load_day"] for r in whole.rejected_days.collect()}  # one row per day at most
+        before = {d for d, m in zip(days, markers) if m["rejected"]}
+        near = set()
+        for gone in (rejected, before):
+            kept = [d for d in days if d not in gone]
+            for d in rejected ^ before:
+                near |= {d, *[k for k in kept if k < d][-1:], *[k for k in kept if k > d][:1]}
+        touched = with_derived(late).unionByName(whole.s.where(F.col("load_day").isin(sorted(near)))) if near else with_derived(late)
+        version, name = self.version() + 1, f"late-{os.urandom(4).hex()}"
+        parts = list({tuple(p): p for m in markers for p in m["parts"]}.values()) + [[version, name]]
+        changes = changelog.corrected_changes(whole, touched)
+        self._write_changes(changes, version, name)
+        settings = next((m["settings"] for m in reversed(markers) if m["settings"]), None)
+        self._publish_days([(d, d in rejected) for d in days], version, parts, None, settings)
+        return True
 
     # ------------------------------------------------------------------- replay
-    def replay(
-        self,
-        stage_days: DataFrame,
-        days: list[dt.date],
-        initial_settings: DataFrame,
-        until: dt.date | None = None,
-    ) -> DataFrame:
+    def replay(self, stage_days: DataFrame, days: list[dt.date], initial_settings: DataFrame, until: dt.date | None = None) -> DataFrame:
         """Apply every unpublished day of ``days`` in order, resuming after the last published one.
 
         ``stage_days`` holds ``load_day`` plus the stage columns of all days; a
@@ -266,14 +315,11 @@ class Warehouse:
         """
         last = self.last_published()
         for day in days:
-            if last is not None and day <= last:
+            if (last is not None and day <= last) or (until is not None and day > until):
                 continue
-            if until is not None and day > until:
-                break
-            current = self.settings(initial_settings)
-            period, after = settings_ops.load_period(current)
-            batch = stage_days.where(F.col("load_day") == F.lit(day))
-            self.apply_day(day, batch, after)
+            first = last is None
+            after = settings_ops.load_period(initial_settings)[1] if first else None
+            self.apply_day(day, stage_days.where(F.col("load_day") == F.lit(day)), after)
             last = day
         return self.report()
 
@@ -281,29 +327,40 @@ class Warehouse:
 class StageTable:
     """The stage table: replaced by each daily ingest, published with the loader settings.
 
-    Each run writes its batch and the settings it leaves behind into a run
-    folder, then points ``current.json`` at it; a failed run never moves the
-    pointer, so both the stage and the first-load flag stay as they were.
+    Each run writes its batch, its quarantine and the settings it leaves behind
+    into a run folder, then points ``current.json`` at it; a failed run never
+    moves the pointer, so both the stage and the first-load flag stay as they were.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.fs = _FS(spark, root)
+        self._pointer = os.path.join(root, "current.json")
 
-    def replace(self, day: dt.date, batch: DataFrame, settings: DataFrame) -> str:
+    def replace(self, day: dt.date, batch: DataFrame, settings: DataFrame, quarantine: DataFrame, period_days: int) -> dict:
         run = f"{day.isoformat()}-{os.urandom(4).hex()}"
         base = os.path.join(self.root, "runs", run)
-        batch.select(*STAGE_COLUMNS).write.mode("overwrite").parquet(os.path.join(base, "stage"))
-        settings.write.mode("overwrite").parquet(os.path.join(base, "settings"))
-        self.fs.write_text(os.path.join(self.root, "current.json"), json.dumps({"load_day": day.isoformat(), "run": run}))
-        return run
+        batch.select(*STAGE_COLUMNS).write.parquet(os.path.join(base, "stage"))
+        quarantine.write.parquet(os.path.join(base, "quarantine"))
+        settings.write.parquet(os.path.join(base, "settings"))
+        rows = self.spark.read.parquet(os.path.join(base, "stage")).count()
+        stored = {"load_day": day.isoformat(), "run": run, "period_days": period_days, "stage_rows": rows}
+        self.fs.write_text(self._pointer, json.dumps(stored))
+        return stored
+
+    def current(self) -> dict | None:
+        """What the last finished run stored: its day, look-back period and number of rows."""
+        return json.loads(self.fs.read_text(self._pointer)) if self.fs.exists(self._pointer) else None
 
-    def _current(self) -> str:
-        return json.loads(self.fs.read_text(os.path.join(self.root, "current.json")))["run"]
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.root, "runs", self.current()["run"], table))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "runs", self._current(), "stage"))
+        return self._read("stage")
+
+    def quarantine(self) -> DataFrame:
+        return self._read("quarantine")
 
     def settings(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "runs", self._current(), "settings"))
+        return self._read("settings")

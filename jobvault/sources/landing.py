@@ -24,13 +24,18 @@ def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RESULT_PAGES_SCHEMA.fields])
 
 
+#: Closes the array around a body; its page count cannot occur in a real one.
+_LAST = -2147483648
+
+
 def parse_body(body: Column) -> Column:
-    """The body as the elements of a JSON array; keys outside ``BODY_SCHEMA`` are ignored.
+    """The body as the elements of a JSON array with one more at its end; keys outside ``BODY_SCHEMA`` are ignored.
 
-    A parser stops after the first object of a text. Inside brackets, whatever
-    follows that object makes another element or an invalid array.
+    A parser stops after the first object of a text. Within the array, whatever
+    follows that object makes further elements, an invalid array, or one that
+    closes before its last element.
     """
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f', {{"pages": {_LAST}}}]')), ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
 
 
 def with_parsed(pages: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def with_parsed(pages: DataFrame) -> DataFrame:
     """
     parsed = F.when(F.col("http_status") == 200, parse_body(F.col("body")))
     parsed = pages.select("*", F.explode(F.array(parsed)).alias("objects"))
-    parsed = parsed.withColumn("j", F.when(F.size("objects") == 1, F.col("objects")[0])).drop("objects")
+    parsed = parsed.withColumn("j", F.when((F.size("objects") == 2) & (F.get("objects", F.lit(1))["pages"] == _LAST), F.col("objects")[0])).drop("objects")
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))

@@ -176,10 +176,10 @@ class VaultFeed:
 
     A day is complete once a fetch arrives more than ``lateness_days`` after
     it, or when the landed files are exhausted. While the warehouse is empty,
-    a run of complete days is published as one backfill; afterwards each newly
+    a run of complete days is computed in one pass; afterwards each newly
     complete day is loaded on its own, in order. Pages that land after their day
-    was published are noted, and the end of the run publishes the latest day
-    anew with them.
+    was published are noted, and the end of the run publishes a new version of
+    all days with them.
     """
 
     def __init__(self, spark: SparkSession, root: str, first_day: dt.date, initial_settings: DataFrame, source_label: str):
@@ -223,10 +223,10 @@ class VaultFeed:
             upto = days[-1]
             h = self._history(upto)
             _, after = settings_ops.load_period(self.init)
-            self.wh.publish_backfill(h.vault, h.report, upto, after)
+            self.wh.publish_history(h, after)
             return
         for d in days:
-            _, after = settings_ops.load_period(self.wh.settings(self.init))
+            after = settings_ops.load_period(self.init)[1] if self.wh.last_published() is None else None
             self.wh.apply_day(d, staged.where(F.col("load_day") == F.lit(d)), after)
 
     def _history(self, upto: dt.date) -> History:
@@ -235,12 +235,12 @@ class VaultFeed:
         return History(self.sink.read().where(F.col("load_day") <= F.lit(upto)), cal, source=self.wh.source)
 
     def apply_late_pages(self) -> None:
-        """Publish the latest day anew if pages of published days have landed since."""
+        """Publish the days anew if pages of published days have landed since."""
         day = self.wh.last_published()
         if day is None or not self.fs.exists(self.late) or not json.loads(self.fs.read_text(self.late))["open"]:
             return
         h = self._history(day)
-        self.wh.publish_correction(h.vault, h.report, day, self.wh.settings(self.init))
+        self.wh.publish_history(h, self.wh.settings(self.init))
         self.fs.write_text(self.late, json.dumps({"open": False}))
 
     def run(self, source: str, last_day: dt.date) -> DataFrame:
