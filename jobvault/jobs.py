@@ -473,7 +473,12 @@ def two_source_vault_load(spark: SparkSession, folder: str) -> DataFrame:
 def report_sql_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The seven report calls that users make from SQL, over the published vault."""
     publish_functions(spark, vault(spark, folder), new_work_dir(spark, "report-tables"))
-    return spark.sql(REPORT_CALLS)
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase("mart")
+    try:
+        return spark.sql(REPORT_CALLS)
+    finally:
+        spark.catalog.setCurrentDatabase(current)
 
 
 def runs_to_resume(spark: SparkSession, folder: str) -> DataFrame:

@@ -280,6 +280,8 @@ def publish_functions(spark: SparkSession, vault: dict[str, DataFrame], folder:
 
     They are functions of the catalog, not of a session, and read tables written
     to ``folder``. Publishing another vault points the same names at its tables.
+    Spark takes no database before the name of a table function, so callers say
+    ``USE mart`` first and then ``SELECT * FROM get_vacancies()``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS mart LOCATION '{folder}/mart'")
     names = {"role": "get_vacancies", "region": "get_vacancies_by_region", "employer": "get_vacancies_by_employer"}
@@ -294,13 +296,13 @@ def publish_functions(spark: SparkSession, vault: dict[str, DataFrame], folder:
 
 
 def _report_calls() -> str:
-    """All roles at once, then each role by region and by employer, in one result."""
+    """All roles at once, then each role by region and by employer, in one result; the current database must be ``mart``."""
     rest = ", ".join(mart_columns("group_name")[2:])
-    calls = [f"SELECT 'get_vacancies' AS report, CAST(NULL AS STRING) AS role, id, vacancy_type AS group_name, {rest} FROM mart.get_vacancies()"]
+    calls = [f"SELECT 'get_vacancies' AS report, CAST(NULL AS STRING) AS role, id, vacancy_type AS group_name, {rest} FROM get_vacancies()"]
     for group in ("region", "employer"):
         for role, _ in rules.ROLE_RULES:
             name = f"get_vacancies_by_{group}"
-            calls.append(f"SELECT '{name}', '{role}', id, {GROUPS[group]}, {rest} FROM mart.{name}(array('{role}'))")
+            calls.append(f"SELECT '{name}', '{role}', id, {GROUPS[group]}, {rest} FROM {name}(array('{role}'))")
     return "\nUNION ALL\n".join(calls)
 
 

@@ -10,7 +10,8 @@ applied day up to the day asked for, so a day's load writes its changes only.
 ``changed_day`` the day its attributes last changed. ``held_day`` is the stamp a
 vacancy or link keeps from before. ``kind`` is ``row`` for a stored row,
 ``absent`` for a link that the batch lacks, and ``reset`` for a key whose
-earlier log a correction replaces.
+earlier log a correction replaces. ``conflict`` marks a key to which a day's
+batch gives several versions; such a day is rejected and its rows never count.
 """
 
 from __future__ import annotations
@@ -162,15 +163,16 @@ def _incoming(batch: DataFrame, day: Column) -> DataFrame:
         add(e.sat, e, external_id=key, **dict(zip(e.attr_names, stored_attrs(e) if e is SALARY else incoming_attrs(e))))
     for e in LINKED:
         add(e.link, e, external_id=F.col("bk_vacancy"), linked_external_id=F.col(f"bk_{e.name}"))
-    rows = batch.select(F.explode(F.array_compact(F.array(*parts))).alias("r"))
-    return rows.select("r.*").distinct()
+    rows = batch.select(F.explode(F.array_compact(F.array(*parts))).alias("r")).distinct()
+    return rows.groupBy(*(F.col(f"r.{c}").alias(c) for c in KEY)).agg(F.min("r").alias("r"), F.count("*").alias("versions")).select("r.*", "versions")
 
 
 def day_changes(before: DataFrame, batch: DataFrame, day: Column, last_applied: Column) -> DataFrame:
     """The changes that one day's batch makes to the keys' state ``before`` it (see :func:`latest`).
 
     ``batch`` holds stage rows with their business keys, ``last_applied`` is the
-    applied day before ``day``. One join serves all tables.
+    applied day before ``day``. One join serves all tables. A salary key keeps its
+    first version, so several of them are a conflict only where the key is new.
     """
     a, b = before.alias("a"), _incoming(batch, day).alias("b")
     same = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in KEY])
@@ -183,16 +185,17 @@ def day_changes(before: DataFrame, batch: DataFrame, day: Column, last_applied:
     changed = known & present & upserted & differs
     back = known & present & is_link & (F.col("a.kind") == "absent")
     gone = known & ~present & is_link & (F.col("a.kind") == "row")
+    conflict = (F.col("b.versions") > 1) & (~known | (F.col("b.table_name") != SALARY.sat))
     stamped = (F.col("a.table_name") == VACANCY.sat) & rules.expired(F.col("a.published_at"), rules.day_ts(last_applied))
     columns = {
         "load_day": day,
         "first_day": F.coalesce(F.col("a.first_day"), F.col("b.first_day")),
         "changed_day": F.when(changed, day),
         "held_day": F.when(stamped | back, last_applied).otherwise(F.col("a.held_day")),
-        "kind": F.when(gone, F.lit("absent")).otherwise(F.lit("row")),
+        "kind": F.when(conflict, F.lit("conflict")).when(gone, F.lit("absent")).otherwise(F.lit("row")),
     }
     columns |= {c: F.coalesce(F.col(f"b.{c}"), F.col(f"a.{c}")) for c in KEY} | {c: F.col(f"b.{c}") for c in ATTRIBUTES}
-    return joined.where(~known | changed | back | gone).select(*(columns[c].cast(_TYPES[c]).alias(c) for c in CHANGE_COLUMNS))
+    return joined.where(~known | changed | back | gone | conflict).select(*(columns[c].cast(_TYPES[c]).alias(c) for c in CHANGE_COLUMNS))
 
 
 def violations(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,6 @@ from pyspark.sql import functions as F
 
 from jobvault.operators import settings as settings_ops
 from jobvault.operators.entities import DEFAULT_SOURCE, TABLES, with_derived
-from jobvault.operators.vault import day_conflicts
 from jobvault.plans import changelog
 from jobvault.plans.history import History
 from jobvault.schemas import STAGE_COLUMNS
@@ -42,6 +43,13 @@ BASE_EVERY = 20
 REPORT_SCHEMA = "load_day date, table_name string, row_count bigint, updated_count bigint, deleted_count bigint, rejected boolean"
 
 
+def side_by_side(jobs: list[Callable]) -> None:
+    """Run Spark jobs at the same time; the first error is raised after all have ended."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
+
+
 class _FS:
     """Minimal Hadoop FileSystem access for the marker files."""
 
@@ -210,25 +218,29 @@ class Warehouse:
         version, name = self.version(), f"{day.isoformat()}-{os.urandom(4).hex()}"
         applied = markers[-1]["applied"] if markers else None
         marker = {"load_day": day.isoformat(), "until": day.isoformat(), "rejected": False, "applied": applied, "parts": [], "base": None, "report": name, "settings": None}
-        before = self._latest(markers)
+        last = F.lit(dt.date.fromisoformat(applied) if applied else None).cast("date")
         b = with_derived(batch.select(*STAGE_COLUMNS))
-        if day_conflicts(b, before.where("table_name = 'hub_salary'")).isEmpty():
-            last = F.lit(dt.date.fromisoformat(applied) if applied else None).cast("date")
-            self._write_changes(changelog.day_changes(before, b, F.lit(day), last), version, name)
+        self._write_changes(changelog.day_changes(self._latest(markers), b, F.lit(day), last), version, name)
+        written = self.spark.read.schema(changelog.CHANGE_SCHEMA).parquet(self._p("changes", f"version={version}", f"part={name}"))
+        if written.where("kind = 'conflict'").isEmpty():
             marker |= {"parts": [[version, name]], "applied": day.isoformat()}
-            since = next((k for k, m in enumerate(reversed(markers)) if m["base"]), len(markers))
-            if since + 1 >= BASE_EVERY:
-                self._latest([*markers, marker]).write.parquet(self._p("bases", name))
-                marker["base"] = name
         else:
             marker["rejected"] = True
         now = changelog.snapshot(self._latest([*markers, marker]), F.lit(dt.date.fromisoformat(marker["applied"]) if marker["applied"] else None).cast("date"))
+        # Independent jobs: submitted together, they run side by side.
+        jobs = [lambda: self._counts(now, day, marker["rejected"]).write.parquet(self._p("report", f"part={name}"))]
         if not marker["rejected"]:
-            self._check(now, str(day))
-        self._counts(now, day, marker["rejected"]).write.parquet(self._p("report", f"part={name}"))
+            jobs.append(lambda: self._check(now, str(day)))
         if settings is not None:
-            settings.write.parquet(self._p("settings", name))
+            jobs.append(lambda: settings.write.parquet(self._p("settings", name)))
             marker["settings"] = name
+        since = next((k for k, m in enumerate(reversed(markers)) if m["base"]), len(markers))
+        if since + 1 >= BASE_EVERY:
+            rows = self._latest([*markers, marker])
+            jobs.append(lambda: rows.write.parquet(self._p("bases", name)))
+        side_by_side(jobs)
+        if since + 1 >= BASE_EVERY:
+            marker["base"] = name
         return marker
 
     def publish(self, marker: dict, version: int | None = None) -> None:
@@ -338,14 +350,15 @@ class StageTable:
         self.fs = _FS(spark, root)
         self._pointer = os.path.join(root, "current.json")
 
-    def replace(self, day: dt.date, batch: DataFrame, settings: DataFrame, quarantine: DataFrame, period_days: int) -> dict:
+    def _run(self, run: str, table: str) -> str:
+        return os.path.join(self.root, table, f"run={run}")
+
+    def replace(self, day: dt.date, batch: DataFrame, settings: DataFrame | None, quarantine: DataFrame, period_days: int) -> dict:
+        """Store the batch of ``day``; ``settings`` of None keeps those in force."""
         run = f"{day.isoformat()}-{os.urandom(4).hex()}"
-        base = os.path.join(self.root, "runs", run)
-        batch.select(*STAGE_COLUMNS).write.parquet(os.path.join(base, "stage"))
-        quarantine.write.parquet(os.path.join(base, "quarantine"))
-        settings.write.parquet(os.path.join(base, "settings"))
-        rows = self.spark.read.parquet(os.path.join(base, "stage")).count()
-        stored = {"load_day": day.isoformat(), "run": run, "period_days": period_days, "stage_rows": rows}
+        tables = {"stage": batch.select(*STAGE_COLUMNS), "quarantine": quarantine} | ({} if settings is None else {"settings": settings})
+        side_by_side([lambda t=t, df=df: df.write.parquet(self._run(run, t)) for t, df in tables.items()])
+        stored = {"load_day": day.isoformat(), "run": run, "period_days": period_days, "settings": self.current()["settings"] if settings is None else run}
         self.fs.write_text(self._pointer, json.dumps(stored))
         return stored
 
@@ -353,14 +366,17 @@ class StageTable:
         """What the last finished run stored: its day, look-back period and number of rows."""
         return json.loads(self.fs.read_text(self._pointer)) if self.fs.exists(self._pointer) else None
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "runs", self.current()["run"], table))
-
     def read(self) -> DataFrame:
-        return self._read("stage")
+        return self.spark.read.parquet(self._run(self.current()["run"], "stage"))
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        """Invalid pages and items of all runs, each under its ``run``."""
+        return self.spark.read.parquet(os.path.join(self.root, "quarantine"))
 
     def settings(self) -> DataFrame:
-        return self._read("settings")
+        return self.spark.read.parquet(self._run(self.current()["settings"], "settings"))
+
+    def sizes(self, runs: list[str]) -> dict[str, int]:
+        """Number of stage rows of each run."""
+        rows = self.spark.read.option("basePath", os.path.join(self.root, "stage")).parquet(*(self._run(r, "stage") for r in runs))
+        return {str(r["run"]): r["count"] for r in rows.groupBy("run").count().collect()}  # one row per run
