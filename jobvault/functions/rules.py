@@ -79,6 +79,11 @@ def search_match(title: Column) -> Column:
     return F.coalesce(_any_contains(low, [p.lower() for p in SEARCH_PHRASES]), F.lit(False))
 
 
+def words(text: Column) -> Column:
+    """The distinct lower-cased words of a text: runs of letters, digits, ``+`` and ``#``, as in ``c++`` or ``c#``."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}+#]+"), F.lit(0)))
+
+
 def amount_text(amount: Column) -> Column:
     """Plain decimal text without trailing fractional zeros; NULL prints ``0.0``."""
     s = amount.cast("decimal(18,2)").cast("string")

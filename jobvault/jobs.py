@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobvault.functions.rules import ROLE_RULES
-from jobvault.operators import ingest, landing_reports, reports, salary_model
+from jobvault.operators import ingest, landing_reports, reports, reposts, requirement_terms, salary_model
 from jobvault.operators import settings as settings_ops
 from jobvault.operators.entities import DEFAULT_SOURCE, ENTITIES, LINKED, Entity
 from jobvault.operators.marts import REPORT_CALLS, Marts, publish_functions, salary_stats, vacancy_rows, vacancy_salary_values
@@ -155,6 +155,30 @@ def search_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return landing_reports.search_overlap(t.pages, t.table("saved_searches"))
 
 
+# --------------------------------------------------------- requirement texts
+def requirement_terms_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    return requirement_terms.terms_by_role(Tables(spark, folder).pages)
+
+
+def skill_pay_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    return requirement_terms.pay_by_term(Tables(spark, folder).pages)
+
+
+def _boards(spark: SparkSession, folder: str) -> list[DataFrame]:
+    t = Tables(spark, folder)
+    return [t.pages, read_result_pages(spark, t.path("partner_pages"))]
+
+
+def near_duplicate_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancies posted again under a new id, on the same board or the other one."""
+    own, partner = _boards(spark, folder)
+    return reposts.repost_links(ingest.requirement_rows(own.unionByName(partner)))
+
+
+def job_openings(spark: SparkSession, folder: str) -> DataFrame:
+    return reposts.job_openings(_boards(spark, folder))
+
+
 # ------------------------------------------------------------- stage history
 def title_classes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.title_classes(stage(spark, folder))

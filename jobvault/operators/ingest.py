@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobvault.functions import rules
-from jobvault.schemas import STAGE_COLUMNS
+from jobvault.schemas import BODY_SCHEMA, REQUIREMENT_BODY_SCHEMA, STAGE_COLUMNS
 from jobvault.sources.landing import valid_pages
 
 PAGE_CAP = 25  # pages read per search, whatever a search's own setting says
@@ -31,9 +32,9 @@ def page_cap(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     return v.withColumn("kept", kept_expr(F.col("page_no"), F.col("pages"), cap)).dropDuplicates(["page_uid"])
 
 
-def _kept_items(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
+def _kept_items(pages: DataFrame, cap: int = PAGE_CAP, schema: StructType = BODY_SCHEMA) -> DataFrame:
     """Exploded items of kept pages, one row per landed copy (not de-duplicated)."""
-    v = valid_pages(pages).where(kept_expr(F.col("page_no"), F.col("j.pages"), cap))
+    v = valid_pages(pages, schema).where(kept_expr(F.col("page_no"), F.col("j.pages"), cap))
     return v.select(
         "page_uid",
         "load_day",
@@ -92,6 +93,19 @@ def _flat_rows(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     )
 
 
+def requirement_rows(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
+    """Items of kept pages with a numeric id: the stage columns and ``requirement``, copies not yet collapsed."""
+    items = _kept_items(pages, cap, REQUIREMENT_BODY_SCHEMA)
+    rows = items.select(
+        "load_day",
+        *flatten_columns(F.col("it")),
+        # Areas as posted: the stage keeps them only beside an experience.
+        F.coalesce("it.area.id", "it.area.name").alias("posted_area"),
+        F.col("it.snippet.requirement").alias("requirement"),
+    )
+    return rows.where(F.col("id").isNotNull())
+
+
 def flatten_items(pages: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
     """One flattened row per page item (copies of a landed file count once)."""
     flat = _flat_rows(pages, cap).dropDuplicates(["page_uid", "item_pos"])

@@ -61,25 +61,16 @@ BODY_SCHEMA = T.StructType(
     ]
 )
 
-# Only what the near-duplicate search reads: the id and the snippet texts.
-TEXT_BODY_SCHEMA = T.StructType(
-    [
+# Bodies with the requirement text of each item, which only the text analyses read.
+REQUIREMENT_BODY_SCHEMA = T.StructType(
+    BODY_SCHEMA.fields[:-1]
+    + [
         T.StructField(
             "items",
             T.ArrayType(
                 T.StructType(
-                    [
-                        T.StructField("id", T.StringType()),
-                        T.StructField(
-                            "snippet",
-                            T.StructType(
-                                [
-                                    T.StructField("requirement", T.StringType()),
-                                    T.StructField("responsibility", T.StringType()),
-                                ]
-                            ),
-                        ),
-                    ]
+                    ITEM_SCHEMA.fields
+                    + [T.StructField("snippet", T.StructType([T.StructField("requirement", T.StringType())]))]
                 )
             ),
         )

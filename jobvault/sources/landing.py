@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from jobvault.schemas import BODY_SCHEMA, RESULT_PAGES_SCHEMA
 
@@ -28,23 +28,23 @@ def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
 _LAST = -2147483648
 
 
-def parse_body(body: Column) -> Column:
-    """The body as the elements of a JSON array with one more at its end; keys outside ``BODY_SCHEMA`` are ignored.
+def parse_body(body: Column, schema: StructType = BODY_SCHEMA) -> Column:
+    """The body as the elements of a JSON array with one more at its end; keys outside ``schema`` are ignored.
 
     A parser stops after the first object of a text. Within the array, whatever
     follows that object makes further elements, an invalid array, or one that
     closes before its last element.
     """
-    return F.from_json(F.concat(F.lit("["), body, F.lit(f', {{"pages": {_LAST}}}]')), ArrayType(BODY_SCHEMA), {"mode": "PERMISSIVE"})
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f', {{"pages": {_LAST}}}]')), ArrayType(schema), {"mode": "PERMISSIVE"})
 
 
-def with_parsed(pages: DataFrame) -> DataFrame:
+def with_parsed(pages: DataFrame, schema: StructType = BODY_SCHEMA) -> DataFrame:
     """Adds ``j`` (parsed body) and ``reason`` (NULL for a valid row).
 
     The parsed body comes out of a generator, so filters on its fields do not
     repeat the parse. Bodies of failed fetches are not parsed.
     """
-    parsed = F.when(F.col("http_status") == 200, parse_body(F.col("body")))
+    parsed = F.when(F.col("http_status") == 200, parse_body(F.col("body"), schema))
     parsed = pages.select("*", F.explode(F.array(parsed)).alias("objects"))
     parsed = parsed.withColumn("j", F.when((F.size("objects") == 2) & (F.get("objects", F.lit(1))["pages"] == _LAST), F.col("objects")[0])).drop("objects")
     reason = (
@@ -56,9 +56,9 @@ def with_parsed(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def valid_pages(pages: DataFrame) -> DataFrame:
+def valid_pages(pages: DataFrame, schema: StructType = BODY_SCHEMA) -> DataFrame:
     """Parsed valid pages, one row per landed row (copies not yet collapsed)."""
-    return with_parsed(pages.where(F.col("http_status") == 200)).where(F.col("reason").isNull())
+    return with_parsed(pages.where(F.col("http_status") == 200), schema).where(F.col("reason").isNull())
 
 
 def landing_scan(pages: DataFrame) -> DataFrame:
