@@ -2,15 +2,16 @@
 
 One row per vacancy: its latest stage row (by load day). The target is the
 reports' figure ``from + to / 2`` (a missing bound read as 0), learned on a log
-scale. Features are the title's words (hashed), role, grade, experience label,
-area, employer and currency, all encoded inside a Spark ML pipeline, so
-training and scoring run on the executors.
+scale. Features are the title's words, role, grade, experience label, area,
+employer and currency, all hashed to a fixed width, so neither the driver nor the
+model grows with the number of employers. A vacancy without a salary names no
+currency either: it is estimated in the currency of most offers.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,12 @@ def vacancy_rows(stage: DataFrame) -> DataFrame:
 
 
 def pipeline(num_features: int = 1 << 14) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
-    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES], outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
+    labels = FeatureHasher(inputCols=CATEGORIES, outputCol="labels_v", numFeatures=num_features)
     tok = RegexTokenizer(inputCol="title", outputCol="words", pattern="\\W+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="title_v", numFeatures=num_features)
-    asm = VectorAssembler(inputCols=["title_v", *[f"{c}_v" for c in CATEGORIES]], outputCol="features")
+    asm = VectorAssembler(inputCols=["title_v", "labels_v"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*idx, ohe, tok, tf, asm, lr])
+    return Pipeline(stages=[labels, tok, tf, asm, lr])
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -56,14 +56,27 @@ def fit(rows: DataFrame) -> PipelineModel:
     return pipeline().fit(training_rows(rows))
 
 
+def main_currency(rows: DataFrame) -> str | None:
+    """The currency of most offers, the first by name if several have as many."""
+    counts = rows.where("value > 0").groupBy("salary_currency").agg(F.count("*").alias("n"))
+    top = counts.orderBy(F.desc("n"), "salary_currency").first()
+    return top and top["salary_currency"]
+
+
 def estimate_missing(stage: DataFrame) -> DataFrame:
-    """Vacancies without a salary, with the estimated figure."""
+    """Vacancies without a salary, with the estimated figure and its currency."""
     rows = vacancy_rows(stage)
     model = fit(rows)
-    missing = rows.where(F.col("value").isNull())
+    missing = rows.where(F.col("value").isNull()).withColumn("salary_currency", F.lit(main_currency(rows)))
     scored = model.transform(missing)
     return scored.select(
-        "id", "type", "grade", "experience_name", "area_name", F.expm1(F.col("prediction")).alias("estimate")
+        "id",
+        "type",
+        "grade",
+        "experience_name",
+        "area_name",
+        F.expm1(F.col("prediction")).alias("estimate"),
+        F.col("salary_currency").alias("currency"),
     )
 
 
