@@ -5,7 +5,8 @@ reports' figure ``from + to / 2`` (a missing bound read as 0), learned on a log
 scale. Features are the title's words, role, grade, experience label, area,
 employer and currency, all hashed to a fixed width, so neither the driver nor the
 model grows with the number of employers. A vacancy without a salary names no
-currency either: it is estimated in the currency of most offers.
+currency either: it is estimated in the currency of most offers. Check the error
+within that currency before relying on single estimates.
 """
 
 from __future__ import annotations
