@@ -84,9 +84,9 @@ def repost_links(rows: DataFrame, text_percent: int = TEXT_PERCENT, title_percen
 
     ``rows`` are those of :func:`jobvault.operators.ingest.requirement_rows`. Every
     pair holds by itself, and the pairs connect all vacancies that any chain of
-    such pairs connects. They are not all pairs of a group: its size is no more
-    than squared by the number of its distinct templates. A vacancy without a title
-    or requirement text has no pair. One that changed counts with each of its texts.
+    such pairs connects. They are not all pairs of a group. A vacancy without a
+    title or requirement text has no pair. One that changed counts with each of its
+    texts.
     """
     postings = save_table(_postings(rows), "postings")
     texts = save_table(
