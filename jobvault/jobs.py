@@ -26,6 +26,7 @@ from jobvault.operators.marts import REPORT_CALLS, Marts, publish_functions, sal
 from jobvault.plans import trends
 from jobvault.plans.history import History, calendar
 from jobvault.plans.daily import DailyLoad
+from jobvault.plans.report_tables import store_report_tables
 from jobvault.plans.warehouse import Warehouse
 from jobvault.session import new_work_dir, save_table, shared_dir
 from jobvault.sources import archive
@@ -92,8 +93,12 @@ def published(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def vault(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The fourteen tables as readers of the warehouse see them."""
-    return published(spark, folder).state()
+    """The fourteen tables after the last published day, stored for reports."""
+    h, wh = history(spark, folder), published(spark, folder)
+    with _lock:
+        if "report_tables" not in h._cache:
+            h._cache["report_tables"] = store_report_tables(wh.snapshot(), wh.source, new_work_dir(spark, "report-tables"))
+        return h._cache["report_tables"]
 
 
 def stage(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,16 +67,13 @@ def vacancy_rows(vault: dict[str, DataFrame], entity: str) -> DataFrame:
     sv = vault["sat_vacancy"].select(
         "vacancy_id", F.col("external_id").alias("vacancy_external_id"), "vacancy_name", "is_open", "type", "grade"
     )
-    g = vault[f"link_vacancy_{entity}"].select("vacancy_id", f"{entity}_id").join(
-        vault[f"sat_{entity}"].select(f"{entity}_id", name), f"{entity}_id"
-    )
-    x = vault["link_vacancy_experience"].select("vacancy_id", "experience_id").join(
-        vault["sat_experience"].select("experience_id", "experience_name"), "experience_id"
-    )
-    s = vault["link_vacancy_salary"].select("vacancy_id", "salary_id").join(
-        vault["sat_salary"].select("salary_id", "salary_from", "salary_to"), "salary_id", "left"
-    )
-    r = sv.join(g, "vacancy_id").join(x, "vacancy_id").join(s, "vacancy_id", "left")
+    # All links meet on the vacancy first, by which they are stored; names and bounds follow.
+    r = sv.join(vault[f"link_vacancy_{entity}"].select("vacancy_id", f"{entity}_id"), "vacancy_id")
+    r = r.join(vault["link_vacancy_experience"].select("vacancy_id", "experience_id"), "vacancy_id")
+    r = r.join(vault["link_vacancy_salary"].select("vacancy_id", "salary_id"), "vacancy_id", "left")
+    r = r.join(vault[f"sat_{entity}"].select(f"{entity}_id", name), f"{entity}_id")
+    r = r.join(vault["sat_experience"].select("experience_id", "experience_name"), "experience_id")
+    r = r.join(vault["sat_salary"].select("salary_id", "salary_from", "salary_to"), "salary_id", "left")
     return r.select(
         "vacancy_external_id", "vacancy_name", "is_open", "type", "grade", name, "experience_name", "salary_from", "salary_to"
     )
@@ -160,6 +157,32 @@ def _lit(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+#: Ranges in which the groups of a long report are numbered.
+NUMBERED_RANGES = 256
+
+
+def numbering_sql(groups: str, ranges: int = NUMBERED_RANGES) -> str:
+    """SQL of ``numbered``: each name ``g`` in ``groups`` once, with its place ``id`` among all names, from 1.
+
+    A window over all names would sort them in one task. The names with the
+    smallest hashes, a chance choice that every run makes alike, cut them into
+    ranges instead; only one row per range is summed up in order. A missing
+    name comes last.
+    """
+    return f"""
+names AS (SELECT DISTINCT g FROM {groups}),
+cuts AS (
+  SELECT sort_array(collect_list(g)) AS cuts
+  FROM (SELECT g FROM names WHERE g IS NOT NULL ORDER BY xxhash64(g), g LIMIT {ranges - 1})
+),
+placed AS (
+  SELECT g, CASE WHEN g IS NULL THEN {ranges} ELSE size(filter(cuts, x -> x <= g)) END AS part
+  FROM (SELECT g, (SELECT cuts FROM cuts) AS cuts FROM names)
+),
+ranges AS (SELECT part, sum(n) OVER (ORDER BY part) - n AS ahead FROM (SELECT part, count(*) AS n FROM placed GROUP BY part)),
+numbered AS (SELECT g, ahead + row_number() OVER (PARTITION BY part ORDER BY g) AS id FROM placed JOIN ranges USING (part))"""
+
+
 def mart_sql(base_view: str, base_x_view: str, group_name: str, type_filter: str) -> str:
     """The aggregation, bucket spread and numbering of one report, as SQL."""
     wide = []
@@ -176,6 +199,11 @@ def mart_sql(base_view: str, base_x_view: str, group_name: str, type_filter: str
         # The first two measures after _avg are named by ``order`` but hold min, then max.
         sel.append(f"coalesce(w.{prefix}_mn, 0D) AS {prefix}_{order[0]}")
         sel.append(f"coalesce(w.{prefix}_mx, 0D) AS {prefix}_{order[1]}")
+    # Roles and areas are few; employer names grow with the data.
+    numbering, place, source = "", "row_number() OVER (ORDER BY t.g ASC NULLS LAST)", "t"
+    if group_name == GROUPS["employer"]:
+        numbering = f",{numbering_sql('b')}"
+        place, source = "n.id", "t JOIN numbered n ON t.g <=> n.g"
     weighted = "CAST(CAST(w * s AS DECIMAL(18,0)) * sum_v AS DECIMAL(38,3))"
     return f"""
 WITH b AS (SELECT * FROM {base_view} WHERE {type_filter}),
@@ -206,12 +234,12 @@ t AS (
     coalesce(CAST(mn AS DOUBLE), 0D) AS min_salary,
     coalesce(CAST(mx AS DOUBLE), 0D) AS max_salary
   FROM tot
-)
-SELECT CAST(row_number() OVER (ORDER BY t.g ASC NULLS LAST) AS INT) AS id,
+){numbering}
+SELECT CAST({place} AS INT) AS id,
   t.g AS {group_name}, t.cnt_open, t.cnt_salary, t.avg_salary, t.min_salary, t.max_salary,
   t.avg_salary / CASE WHEN t.max_salary = 0 THEN 1D ELSE t.max_salary END AS ratio,
   {", ".join(sel)}
-FROM t LEFT JOIN wide w ON t.g = w.g
+FROM {source} LEFT JOIN wide w ON t.g = w.g
 ORDER BY id
 """
 
