@@ -20,7 +20,7 @@ others more bytes behind it, so each half groups by a longer string.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -328,36 +328,36 @@ def _join_texts(texts: DataFrame, items: DataFrame, column: str, on: list[str],
     return texts.join(F.broadcast(items) if total <= BROADCAST_ITEMS else items, on, how)
 
 
-def _split(parts: DataFrame, length: int, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Surroundings in groups of at most ``limit`` that are still to be compared, and runs found on the way.
+def _split(parts: DataFrame, length: int, limit: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Surroundings of frequent anchors in groups of at most ``limit`` that are still to be compared, and runs found on the way.
 
     ``low`` and ``high`` say how far before its anchor a run may begin. All runs
     of a group hold the ``low`` bytes before the anchor and ``length - high``
     from it on; halving the range makes both longer, until they are whole runs.
+    Surroundings that share these bytes with no others hold no repeated run in
+    that range and are not looked at again.
     """
-    runs = None
-    while True:
-        large = parts.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") > limit).select("name")
-        large = save_table(large, "frequent-anchors")
-        if large.isEmpty():
-            return parts, runs
-        frequent = parts.join(large, "name", "left_semi")
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        ranges = F.array(F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high")))
-        halves = frequent.withColumn("r", F.explode(ranges)).where("r.low <= r.high")
+    small, runs = [], []
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    ranges = F.array(F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high")))
+    before = F.expr("substring(left, octet_length(left) - low + 1, low)")
+    shared = F.concat(before, F.expr(f"substring(right, 1, {length} - high)"))
+    while not parts.isEmpty():
+        halves = parts.withColumn("r", F.explode(ranges)).where("r.low <= r.high")
         halves = halves.withColumn("low", F.col("r.low")).withColumn("high", F.col("r.high")).drop("r")
         halves = halves.where((F.octet_length("left") >= F.col("low")) & (F.octet_length("right") >= length - F.col("high")))
-        before = F.expr("substring(left, octet_length(left) - low + 1, low)")
-        shared = F.concat(before, F.expr(f"substring(right, 1, {length} - high)"))
-        halves = save_table(halves.withColumn("shared", shared).withColumn("name", F.xxhash64("low", "high", "shared")), "split-anchors")
+        halves = halves.withColumn("name", F.xxhash64("low", "high", shared))
+        sizes = save_table(halves.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"), "shared-surroundings")
+        halves = save_table(halves.join(sizes, "name"), "split-anchors")
         # Where nothing is left to choose, the string is a run itself, compared byte by byte.
-        whole = halves.where("low = high")
+        whole = halves.where("low = high").withColumn("shared", shared)
         twice = save_table(whole.groupBy("low", "shared").agg(F.count("*").alias("n")).where("n > 1").select("low", "shared"), "repeated-runs")
         start = F.col("pos") - F.col("low")
-        found = whole.join(twice, ["low", "shared"], "left_semi").select("text_key", start.alias("start"), (start + length).alias("end"))
-        runs = found if runs is None else runs.unionByName(found)
-        parts = parts.join(large, "name", "left_anti").unionByName(halves.where("low < high").drop("shared"))
-        parts = save_table(parts, "parts")
+        runs.append(whole.join(twice, ["low", "shared"], "left_semi").select("text_key", start.alias("start"), (start + length).alias("end")))
+        halves = halves.where("low < high")
+        small.append(halves.where(F.col("n") <= limit).drop("n"))
+        parts = halves.where(F.col("n") > limit).drop("n")
+    return small, runs
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, sort_limit: int = SORT_LIMIT) -> DataFrame:
@@ -400,8 +400,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, sort_limit: int = SORT_LI
     parts, frequent = surroundings(sizes.where(F.col("kinds") <= sort_limit)), sizes.where(F.col("kinds") > sort_limit)
     if not frequent.isEmpty():
         split, runs = _split(save_table(surroundings(frequent).dropDuplicates(["name", "text_key", "pos"]), "parts"), length, sort_limit)
-        parts = parts.unionByName(split)
-        spans = spans if runs is None else spans.union(runs)
+        parts, spans = reduce(DataFrame.unionByName, split, parts), reduce(DataFrame.union, runs, spans)
     few = parts.repartition("name").sortWithinPartitions("name", "text_key", "pos")
     spans = spans.union(few.mapInArrow(partial(_sorted_groups, length=length), "text_key binary, start int, end int")).distinct()
     lists = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
