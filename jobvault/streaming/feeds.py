@@ -34,12 +34,13 @@ def stream_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_landing_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(RESULT_PAGES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_path(path))
-    )
+def read_landing_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Landed pages as a stream; a micro-batch takes every file that has landed since the last one.
+
+    Most of a micro-batch's time does not depend on its size, so a backlog of
+    many small files costs no more than one large file.
+    """
+    return spark.readStream.schema(RESULT_PAGES_SCHEMA).parquet(stream_path(path))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

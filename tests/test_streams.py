@@ -6,6 +6,8 @@ The pages are made up for the tests.
 import datetime as dt
 import os
 
+import pytest
+
 from jobvault.operators import reports
 from jobvault.schemas import RESULT_PAGES_SCHEMA
 from jobvault.sources import archive
@@ -39,6 +41,16 @@ def test_demand_is_exact_after_a_stop_between_its_two_writes(spark, work_dir):
     assert got == {tuple(r) for r in reports.daily_demand_by_role(feeds.StageSink(spark, root, D1).read()).collect()}
 
 
+@pytest.mark.parametrize(("run", "checkpoint"), [(feeds.daily_demand, "demand")])
+def test_a_backlog_of_files_is_one_micro_batch(spark, work_dir, run, checkpoint):
+    source, root = os.path.join(work_dir, "pages"), os.path.join(work_dir, "out")
+    rows = [page(n, D1, 0, [seen(n, D1)]) for n in range(1, 5)]
+    spark.createDataFrame(rows, RESULT_PAGES_SCHEMA).repartition(4).write.parquet(source)
+    assert run(spark, source, root, D1).count() > 0
+    batches = spark.read.text(os.path.join(root, f"_checkpoint_{checkpoint}", "sources", "0", "*"), wholetext=True)
+    assert batches.where("value like '%part-%'").count() == 1
+
+
 def test_a_page_that_lands_after_its_day_was_published_reaches_the_vault(spark, data_dir, work_dir):
     source, root = os.path.join(work_dir, "pages"), os.path.join(work_dir, "out")
     settings = spark.read.parquet(os.path.join(data_dir, "sf0.001", "load_settings.parquet"))
