@@ -94,7 +94,8 @@ class StageSink:
         days = [r["load_day"] for r in rows.select("load_day").distinct().collect()]
         existing = self.read().where(F.col("load_day").isin(days)) if days else None
         new = rows if existing is None else rows.subtract(existing)
-        new.write.mode("append").partitionBy("load_day").parquet(self.stage_path)
+        # Days gathered, large ones over several tasks: otherwise every task writes a small file for every day.
+        new.hint("rebalance", F.col("load_day")).write.mode("append").partitionBy("load_day").parquet(self.stage_path)
         if _exists(self.spark, self.quarantine_path):
             bad = bad.subtract(self.spark.read.parquet(self.quarantine_path))
         bad.write.mode("append").parquet(self.quarantine_path)

@@ -41,7 +41,7 @@ def test_demand_is_exact_after_a_stop_between_its_two_writes(spark, work_dir):
     assert got == {tuple(r) for r in reports.daily_demand_by_role(feeds.StageSink(spark, root, D1).read()).collect()}
 
 
-@pytest.mark.parametrize(("run", "checkpoint"), [(feeds.daily_demand, "demand"), (lambda spark, source, root, _: feeds.fetch_monitor(spark, source, root), "monitor")])
+@pytest.mark.parametrize(("run", "checkpoint"), [(feeds.daily_demand, "demand"), (feeds.stage_ingest, "stage"), (lambda spark, source, root, _: feeds.fetch_monitor(spark, source, root), "monitor")])
 def test_a_backlog_of_files_is_one_micro_batch(spark, work_dir, run, checkpoint):
     source, root = os.path.join(work_dir, "pages"), os.path.join(work_dir, "out")
     rows = [page(n, D1, 0, [seen(n, D1)]) for n in range(1, 5)]
