@@ -2,9 +2,9 @@
 
 Each document has a strength, linear in measures of its text. The better
 document of a pair wins with the logistic of the difference of the two
-strengths. Weights are learned from pairs of a good and a poor document; the
-threshold is the strength quantile at which as many documents fail as were
-labelled poor.
+strengths. Weights are learned from pairs of a good and a poor document, in
+which every labelled document takes part; the threshold is the quantile of all
+their strengths at which as many documents fail as were labelled poor.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from jobvault.llm.labelled import held_out, training_sample
+from jobvault.llm.labelled import PARTS, held_out
 from jobvault.llm.textbytes import LOWER, blocks, prefix_hash, span_hash, words
+from jobvault.session import save_table
 
-SAMPLE_DOCS = 3000
-SAMPLE_MAX_BYTES = 50_000
+MEASURES = 18
 BLOCK = 1 << 18
 THRESHOLD = 0.5
 
@@ -39,7 +42,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts, ends, first = words(data, offsets)
     count = np.diff(first)
     if not len(starts):
-        return np.zeros((n, 18))
+        return np.zeros((n, MEASURES))
 
     def total(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0.0], np.cumsum(flags, dtype=np.float64)))
@@ -96,41 +99,60 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(strength, -30, 30)))
 
 
-def fit_ranking(x: np.ndarray, labels: np.ndarray, poor_share: float, pairs: int = 40_000, steps: int = 400, seed: int = 3) -> Ranking:
-    """Learn from random pairs of a good and a poor text by Adam on the logistic loss of their differences.
+def known_measures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and expanded measures ``x`` of every document with a text and a label that is not held out.
 
-    Without texts of both labels nothing can be compared, and every text passes.
+    An id with several labels or texts is taken once, with its largest ones.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 2 * MEASURES)), *(_expand(measures(data, offsets)) for _, _, data, offsets in blocks(batch.column(1), BLOCK))]
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * 2 * MEASURES
+            x = pa.ListArray.from_arrays(ends, np.concatenate(found).ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), x], names=["doc_id", "x"])
+
+    known = labels.where(~held_out()).where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    texts = docs.where(~held_out()).where("doc_id is not null and octet_length(text) > 0").select("doc_id", "text")
+    measured = texts.mapInArrow(run, "doc_id bigint, x array<double>")
+    return measured.join(known, "doc_id").groupBy("doc_id", "label").agg(F.max("x").alias("x"))
+
+
+def preferences(known: DataFrame) -> DataFrame:
+    """A pair for every document and one of the other label: whether the document is the better one, and how far it is ahead in each measure.
+
+    Within parts of a label documents have numbers, by which others choose them.
     """
-    x = _expand(x)
-    good, poor = x[labels == 1], x[labels == 0]
-    if not len(good) or not len(poor):
-        return Ranking(np.zeros(x.shape[1]), 0.0)
-    rng = np.random.default_rng(seed)
-    spread = x.std(0) + 1e-3
-    ahead = (good[rng.integers(0, len(good), pairs)] - poor[rng.integers(0, len(poor), pairs)]) / spread
-    w = np.zeros(x.shape[1])
-    m, v = w.copy(), w.copy()
-    for step in range(1, steps + 1):
-        lost = 1 / (1 + np.exp(np.clip(ahead @ w, -30, 30)))
-        grad = -(lost @ ahead) / pairs + 1e-4 * w
-        m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
-        w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    w /= spread
-    # The sample has other shares of the labels than the documents, so its quantile is weighted.
-    strength = np.concatenate([good @ w, poor @ w])
-    weight = np.concatenate([np.full(len(good), (1 - poor_share) / len(good)), np.full(len(poor), poor_share / len(poor))])
-    order = np.argsort(strength)
-    at = min(int(np.searchsorted(np.cumsum(weight[order]), poor_share - 1e-9)), len(order) - 2)
-    return Ranking(w, float(strength[order][at : at + 2].mean()))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    placed = known.withColumn("part", part).withColumn("place", F.row_number().over(Window.partitionBy("label", "part").orderBy("doc_id")))
+    sizes = placed.groupBy("label", "part").agg(F.max("place").alias("size"))
+    # At most PARTS entries for each label.
+    parts = sizes.groupBy((1 - F.col("label")).alias("label")).agg(F.sort_array(F.collect_list(F.struct("part", "size"))).alias("parts"))
+    chosen = F.get("parts", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.size("parts")).cast("int"))
+    choice = known.join(F.broadcast(parts), "label").withColumn("chosen", chosen)
+    choice = choice.select("label", "x", F.col("chosen.part").alias("part"), (F.pmod(F.xxhash64("doc_id", F.lit("place")), F.col("chosen.size")) + 1).cast("int").alias("place"))
+    others = placed.select((1 - F.col("label")).alias("label"), "part", "place", F.col("x").alias("other"))
+    return choice.join(others, ["label", "part", "place"]).select(F.col("label").cast("double").alias("better"), F.zip_with("x", "other", lambda a, b: a - b).alias("ahead"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Fit on a bounded sample of ``docs`` with ``labels`` (``doc_id``, ``label`` 0 or 1) that is not held out."""
-    rows = training_sample(docs.select("doc_id", "text"), labels, SAMPLE_DOCS, SAMPLE_MAX_BYTES).select("label", "text").collect()
-    shares = {r["label"]: r["count"] for r in labels.where(~held_out()).where("label is not null").groupBy("label").count().collect()}
-    found = [measures(data, offsets) for _, _, data, offsets in blocks(pa.array([r["text"] for r in rows], pa.string()), BLOCK)]
-    x = np.concatenate(found) if found else np.zeros((0, 18))
-    return fit_ranking(x, np.array([r["label"] for r in rows], np.int64), shares.get(0, 0) / max(1, sum(shares.values())))
+    """Fit on all of ``docs`` with ``labels`` (``doc_id``, ``label`` 0 or 1) that are not held out.
+
+    Without texts of both labels nothing can be compared, and every text passes.
+    """
+    known = save_table(known_measures(docs, labels), "quality-measures")
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return Ranking(np.zeros(2 * MEASURES), 0.0)
+    pairs = save_table(preferences(known), "quality-pairs").select("better", array_to_vector("ahead").alias("ahead"))
+    model = LogisticRegression(featuresCol="ahead", labelCol="better", fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs)
+    weights = model.coefficients.toArray()
+    products = F.zip_with("x", F.array(*(F.lit(float(w)) for w in weights)), lambda a, b: a * b)
+    strength = known.select(F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("strength"))
+    # Half way between the strongest text that should fail and the next one.
+    last = strength.agg(F.percentile_approx("strength", (counts[0] - 0.5) / sum(counts.values()), 100_000)).first()[0]
+    following = strength.where(F.col("strength") > last).agg(F.min("strength")).first()[0]
+    return Ranking(weights, last if following is None else (last + following) / 2)
 
 
 def score_quality(docs: DataFrame, model: Ranking) -> DataFrame:

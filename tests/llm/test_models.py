@@ -122,6 +122,19 @@ def test_repetitive_texts_rank_lower(spark):
     assert quality.score_quality(docs.where(F.lit(False)), quality.train(docs, labels.where(F.lit(False)))).count() == 0
 
 
+def test_quality_is_learned_from_long_texts_too(spark):
+    rows = [(k, _text(NORTH + SOUTH, 50) if k % 2 else "skog " * 12_000, k % 2) for k in range(40)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, label int")
+    assert {r["doc_id"]: r["predicted"] for r in quality.score_quality(docs, quality.train(docs, labels)).collect()} == {k: y for k, _, y in rows}
+
+
+def test_every_labelled_text_is_compared(spark):
+    known = spark.createDataFrame([(k, int(k % 50 > 0), [float(k)]) for k in range(1, 2001)], "doc_id long, label int, x array<double>")
+    pairs = quality.preferences(known).collect()
+    assert len(pairs) == 2000 and sum(r["better"] for r in pairs) == 1960
+
+
 def test_training_rows_are_the_first_of_each_label_by_hash(spark):
     rows = [(k, f"text {k}", "a" if k % 10 else "b") for k in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
