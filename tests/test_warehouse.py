@@ -71,6 +71,13 @@ def test_a_daily_load_goes_on_after_a_stop_between_stage_and_vault(spark, work_d
         DailyLoad(spark, os.path.join(work_dir, "taken"), spark.createDataFrame([(1, "other", "x")], SETTINGS)).run(pages, days)
 
 
+def test_a_day_takes_its_new_state_from_the_log_once(spark, work_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Warehouse, "_check", lambda self, rows, what: plans.append(rows._jdf.queryExecution().toString()))
+    Warehouse(spark, work_dir).apply_day(sc.D1, sc.stage(spark).where(F.col("load_day") == F.lit(sc.D1)))
+    assert len(plans) == 1 and "InMemoryRelation" in plans[0]
+
+
 def test_reports_of_two_vaults_stay_apart(spark):
     one, two = Marts(spark, upto(spark, sc.D1).vault, "one_"), Marts(spark, upto(spark, sc.D3).vault, "two_")
     first = rows(one.by_role())
