@@ -230,6 +230,7 @@ class VaultFeed:
         for d in days:
             after = settings_ops.load_period(self.init)[1] if self.wh.last_published() is None else None
             self.wh.apply_day(d, staged.where(F.col("load_day") == F.lit(d)), after)
+        self.wh.release()
 
     def _history(self, upto: dt.date) -> History:
         days = [self.first_day + dt.timedelta(days=i) for i in range((upto - self.first_day).days + 1)]

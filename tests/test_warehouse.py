@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from jobvault.operators import ingest
 from jobvault.operators.marts import Marts
+from jobvault.plans import changelog
 from jobvault.plans.daily import DailyLoad
 from jobvault.plans.history import History
 from jobvault.plans.warehouse import Warehouse
@@ -71,6 +73,20 @@ def test_a_daily_load_goes_on_after_a_stop_between_stage_and_vault(spark, work_d
         DailyLoad(spark, os.path.join(work_dir, "taken"), spark.createDataFrame([(1, "other", "x")], SETTINGS)).run(pages, days)
 
 
+def test_a_run_of_days_reads_each_page_and_each_state_once(spark, work_dir, monkeypatch):
+    days = [dt.date(2026, 3, 2) + dt.timedelta(days=n) for n in range(3)]
+    pages = [page(n, d, 0, [item(n, "Data Engineer", published=f"{d}T00:00:00+0300")]) for n, d in enumerate(days, 1)]
+    read, before = [], []
+    day_stage, day_changes = ingest.day_stage, changelog.day_changes
+    monkeypatch.setattr(ingest, "day_stage", lambda landed, day, period: read.append((day, landed._jdf.queryExecution().toString())) or day_stage(landed, day, period))
+    monkeypatch.setattr(changelog, "day_changes", lambda state, *rest: before.append(state.storageLevel.useMemory) or day_changes(state, *rest))
+    runs = DailyLoad(spark, work_dir, spark.createDataFrame([], SETTINGS)).run(spark.createDataFrame(pages, RESULT_PAGES_SCHEMA), days)
+    assert [r["total_vacancies"] for r in runs.orderBy("load_day").collect()] == [1, 2, 3]
+    assert [day for day, _ in read] == days
+    assert all("PartitionFilters: [isnotnull(load_day" in plan for _, plan in read)
+    assert before == [False, True, True]
+
+
 def test_a_day_takes_its_new_state_from_the_log_once(spark, work_dir, monkeypatch):
     plans = []
     monkeypatch.setattr(Warehouse, "_check", lambda self, rows, what: plans.append(rows._jdf.queryExecution().toString()))
