@@ -24,6 +24,9 @@ from jobvault.schemas import DAY_STAGE_SCHEMA, RESULT_PAGES_SCHEMA, STAGE_COLUMN
 from jobvault.sources.landing import with_parsed
 
 STAGE_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DAY_STAGE_SCHEMA.fields)
+#: Rows that a scan of landed files holds at once for each task. A body may have hundreds of
+#: kilobytes, so the thousands of rows that suit narrow tables would fill the memory.
+PAGES_AT_ONCE = 128
 LATENESS_DAYS = 4  # fetches land up to three days after their load day
 
 
@@ -102,43 +105,56 @@ class StageSink:
         return rows
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    size = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(size)
+    # Landed files are scanned with the settings that this session has at the time.
+    spark.conf.set(size, str(min(int(before), PAGES_AT_ONCE)))
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(size, before)
 
 
 def stage_ingest(spark: SparkSession, source: str, root: str, first_day: dt.date) -> DataFrame:
     """Run the ingest stream until the landed files are exhausted; returns the stage table."""
     sink = StageSink(spark, root, first_day)
     stream = read_landing_stream(spark, source)
-    _run(stream.writeStream.foreachBatch(lambda df, i: sink.process(df, i).unpersist()), os.path.join(root, "_checkpoint_stage"))
+    _run(spark, stream.writeStream.foreachBatch(lambda df, i: sink.process(df, i).unpersist()), os.path.join(root, "_checkpoint_stage"))
     return sink.read()
 
 
 def fetch_monitor(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Fetches per hour of arrival and status, each landed file counted once.
 
-    Without a watermark nothing arriving late is dropped; the de-duplication
-    state holds one key per distinct file and the aggregate one row per hour
-    and status.
+    Each micro-batch stores the files that no earlier one held, without their
+    bodies, and their counts, both in folders of its own. A batch that is replayed
+    writes the same folders again, nothing arriving late is dropped, and the
+    counts of all batches add up to the result. So a batch costs one join on the
+    file ids, and no state has to hold every file ever seen.
     """
-    target = os.path.join(root, "fetch_monitor")
+    fetches, counts = os.path.join(root, "fetches"), os.path.join(root, "fetch_monitor")
     s = read_landing_stream(spark, source).select(
         "page_uid", "fetched_at", "http_status", F.coalesce(F.octet_length("body"), F.lit(0)).alias("bytes")
     )
-    agg = (
-        s.dropDuplicates(["page_uid"])
-        .groupBy(F.window("fetched_at", "1 hour"), "http_status")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").cast("long").alias("bytes"))
-    )
 
-    def write(df: DataFrame, _: int) -> None:
-        df.select(F.col("window.start").alias("window_start"), "http_status", "files", "bytes").write.mode(
-            "overwrite"
-        ).parquet(target)
+    def process(df: DataFrame, batch_id: int) -> None:
+        new = df.dropDuplicates(["page_uid"])
+        if _exists(spark, fetches):
+            stored = spark.read.schema("page_uid bigint, batch bigint").parquet(fetches)
+            stored = stored.where(F.col("batch") < batch_id).select(F.col("page_uid").alias("uid"))
+            new = new.join(stored, F.col("page_uid").eqNullSafe(F.col("uid")), "left_anti")
+        own = os.path.join(fetches, f"batch={batch_id}")
+        new.write.mode("overwrite").parquet(own)
+        counted = spark.read.schema(df.schema).parquet(own).groupBy(F.window("fetched_at", "1 hour"), "http_status")
+        counted = counted.agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").cast("long").alias("bytes"))
+        counted = counted.select(F.col("window.start").alias("window_start"), "http_status", "files", "bytes")
+        counted.write.mode("overwrite").parquet(os.path.join(counts, f"batch={batch_id}"))
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(write), os.path.join(root, "_checkpoint_monitor"))
-    return spark.read.parquet(target)
+    _run(spark, s.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint_monitor"))
+    per_batch = spark.read.schema("window_start timestamp, http_status int, files bigint, bytes bigint").parquet(counts)
+    return per_batch.groupBy("window_start", "http_status").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def daily_demand(spark: SparkSession, source: str, root: str, first_day: dt.date) -> DataFrame:
@@ -167,7 +183,7 @@ def daily_demand(spark: SparkSession, source: str, root: str, first_day: dt.date
         demand.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(target)
 
     stream = read_landing_stream(spark, source)
-    _run(stream.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint_demand"))
+    _run(spark, stream.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint_demand"))
     if not _exists(spark, target):
         return spark.createDataFrame([], "load_day date, type string, vacancies bigint, new_vacancies bigint, open_vacancies bigint")
     return spark.read.parquet(target).select("load_day", "type", "vacancies", "new_vacancies", "open_vacancies")
@@ -248,7 +264,7 @@ class VaultFeed:
 
     def run(self, source: str, last_day: dt.date) -> DataFrame:
         stream = read_landing_stream(self.spark, source)
-        _run(stream.writeStream.foreachBatch(self.process), os.path.join(self.sink.root, "_checkpoint_vault"))
+        _run(self.spark, stream.writeStream.foreachBatch(self.process), os.path.join(self.sink.root, "_checkpoint_vault"))
         self.apply_until(last_day)
         self.apply_late_pages()
         return self.wh.report()

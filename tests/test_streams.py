@@ -51,6 +51,27 @@ def test_a_backlog_of_files_is_one_micro_batch(spark, work_dir, run, checkpoint)
     assert batches.where("value like '%part-%'").count() == 1
 
 
+def test_fetches_are_counted_once_over_runs_without_stream_state(spark, work_dir):
+    source, root = os.path.join(work_dir, "pages"), os.path.join(work_dir, "out")
+    first, second = page(1, D1, 0, []), page(2, D2, 0, [])
+    for landed in ([first, first], [first, second]):
+        land(spark, source, landed)
+        got = feeds.fetch_monitor(spark, source, root)
+    sizes = spark.createDataFrame([first, second], RESULT_PAGES_SCHEMA).selectExpr("sum(octet_length(body))").first()[0]
+    assert tuple(got.selectExpr("sum(files)", "sum(bytes)").first()) == (2, sizes)
+    assert not os.path.exists(os.path.join(root, "_checkpoint_monitor", "state"))
+
+
+def test_streams_hold_few_bodies_at_once(spark, work_dir):
+    source, name, seen = os.path.join(work_dir, "pages"), "spark.sql.parquet.columnarReaderBatchSize", []
+    land(spark, source, [page(1, D1, 0, [])])
+    before = spark.conf.get(name)
+    stream = feeds.read_landing_stream(spark, source).writeStream.foreachBatch(lambda df, _: seen.append(spark.conf.get(name)))
+    feeds._run(spark, stream, os.path.join(work_dir, "checkpoint"))
+    assert seen == [str(feeds.PAGES_AT_ONCE)] and int(before) > feeds.PAGES_AT_ONCE
+    assert spark.conf.get(name) == before
+
+
 def test_a_page_that_lands_after_its_day_was_published_reaches_the_vault(spark, data_dir, work_dir):
     source, root = os.path.join(work_dir, "pages"), os.path.join(work_dir, "out")
     settings = spark.read.parquet(os.path.join(data_dir, "sf0.001", "load_settings.parquet"))
