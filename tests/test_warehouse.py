@@ -42,6 +42,20 @@ def test_every_day_reads_back_alike_from_a_backfill_and_from_daily_loads(spark,
         assert rows(whole.snapshot(day)) == rows(daily.snapshot(day)) == rows(alone.snapshot())
 
 
+def test_a_replayed_day_is_read_without_sorting_or_shuffling_its_log(spark, work_dir):
+    # Vacancy 50 leaves on the second day and comes back on the third.
+    wh = Warehouse(spark, work_dir)
+    again = sc.row(sc.D3, 50, "Data Analyst", "2024-01-31 09:00:00", True, (77, "Elm"), sc.LOW, sc.SOUTH, ("5", None, "RUR", False))
+    once = sc.row(sc.D1, 50, "Data Engineer", "2024-01-31 09:00:00", True, (77, "Elm"), sc.LOW, sc.SOUTH, ("5", None, "RUR", False))
+    wh.publish_history(upto(spark, sc.D3, sc.stage(spark, [*sc.ROWS, once, again])))
+    log = spark.read.schema(f"{changelog.CHANGE_SCHEMA}, version int").parquet(os.path.join(work_dir, "changes", wh.source))
+    for day in (sc.D1, sc.D2, sc.D3):
+        found = wh._latest(wh._markers(day))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Sort" not in plan
+        assert rows(found) == rows(changelog.latest(log.where(F.col("load_day") <= F.lit(day)))), day
+
+
 def test_a_correction_equals_a_replay_even_where_it_rejects_a_day(spark, work_dir):
     # The late row gives vacancy 2 a second version on the second day, which rejects the day.
     second = sc.row(sc.D2, 2, "Senior Data Engineer II", "2024-01-20 09:00:00", True, (10, "Acme Ltd"), sc.MID, sc.NORTH, ("300", None, "RUR", False))
