@@ -23,12 +23,14 @@ def _role_items(pages: DataFrame) -> DataFrame:
 def terms_by_role(pages: DataFrame) -> DataFrame:
     """Per role and term: the vacancies whose requirement has it, and their share of the role's vacancies.
 
-    Vacancies are made distinct over all tasks before they are counted, so a
-    frequent term reaches its last task as one partial count per task. Texts
-    without terms still count among the role's vacancies.
+    The texts of a vacancy are brought together before they are taken apart, so
+    its terms are made distinct within its own row and no task holds those of many
+    vacancies. A frequent term reaches its last task as one partial count per
+    task. Texts without terms still count among the role's vacancies.
     """
     texts = _role_items(pages).select("type", "id", "requirement").distinct()
-    found = texts.select("type", "id", F.explode(rules.words(F.col("requirement"))).alias("term")).distinct()
+    terms = F.array_distinct(F.flatten(F.transform(F.collect_list("requirement"), rules.words)))
+    found = texts.groupBy("type", "id").agg(terms.alias("terms")).select("type", F.explode("terms").alias("term"))
     counts = found.groupBy("type", "term").agg(F.count("*").alias("vacancies"))
     totals = texts.select("type", "id").distinct().groupBy("type").agg(F.count("*").alias("total"))
     # One row per role rule, whatever the size of the data.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from jobvault.operators import reposts, requirement_terms
 from jobvault.schemas import RESULT_PAGES_SCHEMA
@@ -77,6 +78,12 @@ def test_no_postings_no_reposts(spark):
     assert reposts.repost_links(spark.createDataFrame([], POSTING)).count() == 0
 
 
+def test_the_words_of_postings_are_not_shuffled_to_find_equal_ones(spark):
+    rows = spark.createDataFrame([(1, 7, "Acme", "North", "Data Engineer", "sql")], POSTING)
+    plan = reposts._postings(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+
+
 def _text(requirement):
     return {"requirement": requirement, "responsibility": None}
 
@@ -119,3 +126,12 @@ def test_terms_and_their_pay(spark):
         (e, "RUR", "ещё"): (1, 300.0, 3.0),
         (a, None, "c#"): (1, 0.0, None),
     }
+
+
+def test_terms_are_made_distinct_within_a_vacancy(spark):
+    # The vacancy changed its text on the second day; a term of both texts counts once.
+    rows = [page(1, D1, 0, [item(1, "Data Engineer", snippet=_text("sql spark"))]), page(1, D2, 0, [item(1, "Data Engineer", published_at=f"{D2}T08:00:00+0300", snippet=_text("sql kafka"))])]
+    terms = requirement_terms.terms_by_role(spark.createDataFrame(rows, RESULT_PAGES_SCHEMA))
+    assert {(r.term, r.vacancies) for r in terms.collect()} == {("sql", 1), ("spark", 1), ("kafka", 1)}
+    # No aggregate holds a row for every term of every vacancy.
+    assert not re.search(r"Aggregate \[type#\d+, id#\d+, term#\d+", terms._jdf.queryExecution().optimizedPlan().toString())
