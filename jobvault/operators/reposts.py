@@ -39,7 +39,7 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
 
 
 def _postings(rows: DataFrame) -> DataFrame:
-    """Distinct texts of every vacancy with a key for equal ones; vacancies without words to compare are left out."""
+    """The texts of every vacancy with a key for equal ones, which may come twice; vacancies without words to compare are left out."""
     employer = F.coalesce(F.col("employer_id").cast("string"), F.concat(F.lit("name "), "employer_name"), F.lit(""))
     p = rows.select("id", "employer_id", "employer_name", "posted_area", "vacancy_name", "requirement").distinct()
     p = p.select(
@@ -49,7 +49,7 @@ def _postings(rows: DataFrame) -> DataFrame:
         _word_set(F.col("vacancy_name")).alias("title"),
         _word_set(F.col("requirement")).alias("words"),
     ).where("size(title) > 0 and size(words) > 0")
-    return p.withColumn("text", F.md5(F.to_json(F.struct("employer", "area", "title", "words")))).distinct()
+    return p.withColumn("text", F.unhex(F.md5(F.to_json(F.struct("employer", "area", "title", "words")))))
 
 
 def _entries(texts: DataFrame, percent: int) -> DataFrame:
