@@ -3,7 +3,10 @@
 A repeated string of ``length`` bytes repeats every part of it, so only texts
 around shared parts need a closer look. From each run of ``length`` bytes the
 part of ``GRAM`` bytes with the smallest hash becomes an anchor: equal runs
-choose equal anchors, and about one position in sixty is one. Anchors that
+choose equal anchors, and about one position in sixty is one. The runs that
+choose an anchor lie next to each other and together are its surroundings, so
+every run is looked at once, and a long shared passage leaves only the
+surroundings over its two ends to compare. Anchors that
 occur once are dropped. Where an anchor occurs again with the same
 surroundings, by two independent hashes, all of them are repeated. The other
 surroundings of one anchor meet in a task, which sorts the suffixes that start at
@@ -49,46 +52,49 @@ BROADCAST_ITEMS = 1_000_000
 
 
 # ------------------------------------------------------------------ anchors
-def _slide(x: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``width`` values."""
+def _least(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every run of ``width`` values."""
     rows = -(-len(x) // width)
-    padded = np.full(rows * width, fill, x.dtype)
+    padded = np.full(rows * width, np.iinfo(x.dtype).max, x.dtype)
     padded[: len(x)] = x
     padded = padded.reshape(rows, width)
-    ahead = pick.accumulate(padded, axis=1).ravel()
-    behind = pick.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    return pick(behind[: len(x) - width + 1], ahead[width - 1 : len(x)])
+    ahead = np.minimum.accumulate(padded, axis=1).ravel()
+    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[: len(x) - width + 1], ahead[width - 1 : len(x)])
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Row, position in the text, hash of the anchor and two hashes of its surroundings."""
+    """Row, position in the text, hash of the anchor, two hashes of its surroundings, and how far before it the last and the first run that chose it begin."""
     if len(data) < length:
         none = np.zeros(0, np.int64)
-        return none, none, none, none, none
-    width = length - GRAM + 1
+        return none, none, none, none, none, none, none
     prefix = prefix_hash(data)
     gram = mix(window_hash(prefix, GRAM))
-    order = (gram >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
-    least = _slide(order, width, np.minimum, 0xFFFFFFFF)
+    # Of equal hashes in a run the last one counts, so that each run has one anchor.
+    order = (gram & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(gram), dtype=np.uint64)[::-1]
+    least = _least(order, length - GRAM + 1)
+    anchor = len(gram) - 1 - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     for end in offsets[1:-1]:  # runs that cross into the next text
-        least[max(0, end - length + 1) : end] = 0
-    edge = np.zeros(width - 1, np.uint32)
-    chosen = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum, 0) == order)
+        anchor[max(0, end - length + 1) : end] = -1
+    first = np.flatnonzero(np.diff(anchor, prepend=-2))
+    last = np.append(first[1:], len(anchor)) - 1
+    inside = anchor[first] >= 0
+    first, last = first[inside], last[inside]
+    chosen = anchor[first]
     row = np.searchsorted(offsets, chosen, "right") - 1
-    start = np.maximum(offsets[row], chosen - (length - GRAM))
-    end = np.minimum(offsets[row + 1], chosen + length)
-    place = mix(((end - start) * 65536 + chosen - start).astype(np.uint64))
-    around = [mix(span_hash(p, start, end) + place).view(np.int64) for p in (prefix, prefix_hash(data ^ 0x55))]
-    return row, chosen - offsets[row], gram[chosen].view(np.int64), *around
+    place = mix(((last - first) * 65536 + chosen - first).astype(np.uint64))
+    around = [mix(span_hash(p, first, last + length) + place).view(np.int64) for p in (prefix, prefix_hash(data ^ 0x55))]
+    return row, chosen - offsets[row], gram[chosen].view(np.int64), *around, chosen - last, chosen - first
 
 
 def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, _, data, offsets in blocks(batch.column(1), BLOCK):
-            row, pos, gram, around, again = _anchors(data, offsets, length)
+            row, pos, gram, around, again, low, high = _anchors(data, offsets, length)
+            places = [pa.array(x.astype(np.int32)) for x in (pos, low, high)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), pa.array(around), pa.array(again), batch.column(0).take(pa.array(i + row)), pa.array(pos.astype(np.int32))],
-                names=["gram", "around", "around_again", "text_key", "pos"],
+                [pa.array(gram), pa.array(around), pa.array(again), batch.column(0).take(pa.array(i + row)), *places],
+                names=["gram", "around", "around_again", "text_key", "pos", "low", "high"],
             )
 
 
@@ -267,20 +273,19 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     for batch in batches:
         keys, places = batch.column("text_key"), batch.column("places")
         begin = places.offsets.to_numpy()
-        gram, pos = (places.flatten().field(k) for k in range(2))
+        gram, pos, low, high = (places.flatten().field(k) for k in range(4))
         for i, j, data, offsets in blocks(batch.column("text"), TEXT_BYTES):
             for k in range(begin[i] - begin[0], begin[j] - begin[0], PLACES):
                 part = slice(k, min(k + PLACES, begin[j] - begin[0]))
                 row = np.searchsorted(begin - begin[0], np.arange(part.start, part.stop), "right") - 1
-                at = pos[part].to_numpy()
-                start, end = offsets[row - i], offsets[row - i + 1]
+                at = offsets[row - i] + pos[part].to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [
                         gram[part],
                         keys.take(pa.array(row)),
                         pos[part],
-                        _strings(data, np.maximum(start, start + at + GRAM - length), start + at),
-                        _strings(data, start + at, np.minimum(start + at + length, end)),
+                        _strings(data, at - high[part].to_numpy(), at),
+                        _strings(data, at, at + length - low[part].to_numpy()),
                     ],
                     names=["gram", "text_key", "pos", "left", "right"],
                 )
@@ -374,24 +379,22 @@ def repeated_spans(docs: DataFrame, length: int = 200, sort_limit: int = SORT_LI
         F.unhex(F.md5("text")).alias("text_key"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text"
     )
     anchors = texts.select("text_key", "text").mapInArrow(
-        partial(_scan, length=length), "gram bigint, around bigint, around_again bigint, text_key binary, pos int"
+        partial(_scan, length=length), "gram bigint, around bigint, around_again bigint, text_key binary, pos int, low int, high int"
     )
     # Written first: the join then reads two plain shuffles, so a very frequent anchor can be split over tasks.
     again = save_table(anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-anchors")
     anchors = save_table(anchors.join(again, "gram", "left_semi"), "anchors")
     around = ["gram", "around", "around_again"]
-    kinds = anchors.groupBy(around).agg(F.count("*").alias("n"), F.min(F.struct("text_key", "pos")).alias("at"))
+    kinds = anchors.groupBy(around).agg(F.count("*").alias("n"), F.min(F.struct("text_key", "pos", "low", "high")).alias("at"))
     kinds = save_table(kinds, "surroundings")
     whole = anchors.join(kinds.where("n > 1").select(around), around, "left_semi")
-    spans = whole.select(
-        "text_key", F.greatest(F.col("pos") - (length - GRAM), F.lit(0)).alias("start"), (F.col("pos") + length).alias("end")
-    )
+    spans = whole.select("text_key", (F.col("pos") - F.col("high")).alias("start"), (F.col("pos") - F.col("low") + length).alias("end"))
     sizes = save_table(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "compared-anchors")
     owners = save_table(texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "distinct-texts")
 
     def surroundings(grams: DataFrame) -> DataFrame:
         """One place of each of an anchor's surroundings, which is enough to compare it with the others."""
-        places = kinds.join(grams.select("gram"), "gram", "left_semi").groupBy("at.text_key").agg(F.collect_list(F.struct("gram", "at.pos")).alias("places"))
+        places = kinds.join(grams.select("gram"), "gram", "left_semi").groupBy("at.text_key").agg(F.collect_list(F.struct("gram", "at.pos", "at.low", "at.high")).alias("places"))
         places = save_table(places.join(owners, "text_key"), "places")
         parts = _join_texts(texts, places, "places", ["text_key", "doc_id"], "inner").select("text_key", "text", "places")
         parts = parts.mapInArrow(partial(_surroundings, length=length), "gram bigint, text_key binary, pos int, left binary, right binary")

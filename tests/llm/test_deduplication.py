@@ -4,11 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jobvault.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from jobvault.llm.repeated_spans import Suffixes, cut_repeats, drop_repeated_passages
+from jobvault.llm.repeated_spans import Suffixes, _scan, cut_repeats, drop_repeated_passages
 
 ROWS = "doc_id long, text string, source string, kept string"
 
@@ -86,6 +87,14 @@ def test_cuts_equal_those_of_all_windows(spark, sort_limit):
     assert sorted((str(r[0]), h) for r, h in zip(rows, want)) == sorted((str(r["doc_id"]), r["h"]) for r in got)
 
 
+def test_each_run_lies_in_the_surroundings_of_one_anchor():
+    texts = [(r[1] or "").encode() for r in _texts()]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["text_key", "text"])
+    found = pa.Table.from_batches(_scan(iter([batch]), 100)).to_pylist()
+    runs = [(r["text_key"], r["pos"] - before) for r in found for before in range(r["low"], r["high"] + 1)]
+    assert sorted(runs) == [(k, start) for k, t in enumerate(texts) for start in range(len(t) - 99)]
+
+
 def test_passages_go_and_rows_stay(spark):
     docs = spark.createDataFrame(_texts(), ROWS)
     left = drop_repeated_passages(docs)
